@@ -15,6 +15,7 @@ from vigil.operators import checks as C
 from vigil.operators.checks import LookupTables
 from vigil.operators.dead_letter import validate
 from vigil.plans.customer_revenue import context
+from vigil.plans.invoices import invoice_lines
 from vigil.sources.files import read_table
 
 # Where each table is validated: source name and record identifier.
@@ -26,17 +27,6 @@ SOURCES = {
 }
 
 
-def invoice_lines(invoices: DataFrame) -> DataFrame:
-    """One row per element of ``lines`` with its invoice's number; NULL or empty lists give
-    no rows. Line fields are checked on this frame and reported as ``lines.<field>``."""
-    return invoices.select("invoice_number", F.explode("lines").alias("line")).select(
-        "invoice_number",
-        F.col("line.product_code").alias("product_code"),
-        F.col("line.quantity").alias("quantity"),
-        F.col("line.unit_price").alias("unit_price"),
-    )
-
-
 def run_checks(spark: SparkSession, data_dir: str, table: str, checks: list[C.Check],
                frame: DataFrame | None = None) -> DataFrame:
     source_name, record_id = SOURCES[table]
