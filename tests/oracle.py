@@ -51,7 +51,7 @@ def normalized(rows) -> list[tuple]:
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     rows = df.collect()
-    return df.columns, [tuple(r) for r in rows]
+    return df.columns, [tuple(r.asDict(recursive=True).values()) for r in rows]
 
 
 def assert_same_rows(df, sql: str, data_dir: str) -> None:

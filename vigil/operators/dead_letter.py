@@ -1,9 +1,8 @@
 """Dead letter: one row per input row per failed check, for every source of a run.
 
-``validate`` turns failure flags into dead-letter rows. Each row is exploded into one entry
-per failed check. The whole
-projection is built-in expressions, so it stays in whole-stage codegen, and all row-local
-rules of a source share one scan.
+``validate`` turns failure conditions into dead-letter rows: each row is exploded into one
+entry per failed check. The projection is built-in expressions only, so it stays in
+whole-stage codegen, and all row-local rules of a source share one scan.
 """
 
 from __future__ import annotations
@@ -53,9 +52,13 @@ def violations_from_flags(
     source_name: str,
     record_id: str,
     ctx: RunContext,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Dead-letter rows from a frame and one failure condition per check.
 
+    ``carry`` names columns of the frame to keep beside the dead-letter columns, such as a
+    business date to aggregate violations by.
+
     Each row becomes an array with one entry per check (NULL where it passes), which is
     exploded and filtered; the explode and the filter stay in the scan's codegen stage.
     """
@@ -79,7 +82,7 @@ def violations_from_flags(
         )
     rid = V.value_text(F.col(record_id), dtypes[record_id])
     exploded = (
-        flagged.select(rid.alias("record_identifier_value"), F.explode(F.array(*entries)).alias("v"))
+        flagged.select(rid.alias("record_identifier_value"), *carry, F.explode(F.array(*entries)).alias("v"))
         .where(F.col("v").isNotNull())
     )
     return exploded.select(
@@ -92,6 +95,7 @@ def violations_from_flags(
         F.lit(record_id).alias("record_identifier_name"),
         F.col("record_identifier_value"),
         ctx.run_time_col().alias("run_time"),
+        *carry,
     )
 
 
@@ -105,6 +109,7 @@ def validate(
     lookups=None,
     date_formats=None,
     tuning: Tuning = DEFAULT_TUNING,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """All violations of one source: the rules of every mapped column plus extra checks.
 
@@ -119,9 +124,10 @@ def validate(
     all_checks = checks_from_mapping(mapping, date_formats) + list(checks or [])
     if not all_checks:
         return empty_dead_letter(df.sparkSession)
-    pruned = df.select(*_needed_columns(df, record_id, all_checks))
+    needed = _needed_columns(df, record_id, all_checks)
+    pruned = df.select(*needed, *[c for c in carry if c not in needed])
     flagged, conditions = flag_failures(pruned, all_checks, ctx, lookups, tuning)
-    return violations_from_flags(flagged, conditions, all_checks, source_name, record_id, ctx)
+    return violations_from_flags(flagged, conditions, all_checks, source_name, record_id, ctx, tuple(carry))
 
 
 def dead_letter(*frames: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions import values as V
 from vigil.operators.checks import LookupTables
 from vigil.operators.dead_letter import dead_letter, validate
 from vigil.operators.quarantine import quarantine
@@ -77,7 +78,7 @@ def parse_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def malformed_violations(parsed: DataFrame, ctx: RunContext) -> DataFrame:
+def malformed_violations(parsed: DataFrame, ctx: RunContext, carry: tuple[str, ...] = ()) -> DataFrame:
     return parsed.where(F.col("__malformed")).select(
         F.lit(ctx.run_id).alias("run_id"),
         F.lit("Validity").alias("check_type"),
@@ -88,6 +89,7 @@ def malformed_violations(parsed: DataFrame, ctx: RunContext) -> DataFrame:
         F.lit(RECORD_ID).alias("record_identifier_name"),
         F.col("txn_id").cast("string").alias("record_identifier_value"),
         ctx.run_time_col().alias("run_time"),
+        *[F.lit(None).cast("date").alias(c) for c in carry],
     )
 
 
@@ -100,6 +102,16 @@ def feed_violations(parsed: DataFrame, ctx: RunContext, lookups) -> DataFrame:
     )
 
 
+def feed_violations_by_day(parsed: DataFrame, ctx: RunContext, lookups) -> DataFrame:
+    """Feed violations with ``event_day``: the transaction date as a calendar day, NULL when
+    it does not parse or the message is malformed."""
+    good = parsed.where(~F.col("__malformed")).select("partition", "offset", *MESSAGE_FIELDS).withColumn(
+        "event_day", V.parsed_date("transaction_date", T.StringType(), ctx.date_format)
+    )
+    rules = validate(good, SOURCE_NAME, RECORD_ID, ctx, mapping=FEED_MAPPING, lookups=lookups, carry=("event_day",))
+    return malformed_violations(parsed, ctx, ("event_day",)).unionByName(rules)
+
+
 def clean_messages(parsed: DataFrame, dl: DataFrame) -> DataFrame:
     good = parsed.where(~F.col("__malformed")).select("partition", "offset", *MESSAGE_FIELDS)
     return quarantine(good, dl, SOURCE_NAME, RECORD_ID)

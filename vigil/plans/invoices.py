@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.operators.checks import LookupTables, checks_for
 from vigil.operators.dead_letter import dead_letter, validate
@@ -18,6 +19,30 @@ from vigil.plans import customer_revenue as cr
 from vigil.session import RunContext, materialize
 from vigil.sources.files import read_table
 
+# Declared schema of invoice documents, for readers that do not carry types (JSON, documents).
+INVOICE_SCHEMA = T.StructType(
+    [
+        T.StructField("invoice_number", T.StringType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("issued_at", T.TimestampNTZType()),
+        T.StructField("currency_code", T.StringType()),
+        T.StructField("tax_rate", T.DoubleType()),
+        T.StructField(
+            "lines",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("product_code", T.StringType()),
+                        T.StructField("quantity", T.LongType()),
+                        T.StructField("unit_price", T.DoubleType()),
+                    ]
+                )
+            ),
+        ),
+        T.StructField("notes", T.StringType()),
+    ]
+)
+
 SOURCE_NAME = "invoices"
 RECORD_ID = "invoice_number"
 HEADER_MAPPING = {"invoice_number": "Invoice Number", "currency_code": "Currency Code", "tax_rate": "Tax Rate"}

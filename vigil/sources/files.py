@@ -11,12 +11,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORMATS = ("csv", "tsv", "parquet", "json")
 
-# Text layout of timestamps in delimited files: microseconds, no time zone.
+# Spark's CSV reader turns both an unquoted empty field and a quoted "" into its NULL text.
+# The reader is told to read "" as this private-use character instead, and a projection maps
+# it back to the empty string, so NULL and "" stay distinct.
+_EMPTY_MARK = "\ue000"
+
+# Text layout of timestamps in delimited files, and in JSON (ISO), with microseconds.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _DELIMITED_READ = {
     "header": "true",
@@ -26,6 +33,7 @@ _DELIMITED_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "emptyValue": _EMPTY_MARK,
 }
 
 _DELIMITED_WRITE = {
@@ -73,12 +81,22 @@ def read_file(
         reader = reader.schema(schema)
     paths = path if isinstance(path, list) else [path]
     if fmt in ("csv", "tsv"):
-        return reader.csv(paths)
+        return _restore_empty(reader.csv(paths))
     if fmt == "parquet":
         return reader.parquet(*paths)
     return reader.json(paths)
 
 
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def write_file(
     df: DataFrame,
     path: str,
@@ -93,7 +111,11 @@ def write_file(
     if fmt in ("csv", "tsv"):
         writer = writer.options(**_DELIMITED_WRITE).option("sep", _separator(fmt))
     elif fmt == "json":
-        writer = writer.option("ignoreNullFields", "false")
+        writer = writer.options(
+            ignoreNullFields="false",
+            timestampNTZFormat=JSON_TIMESTAMP_FORMAT,
+            timestampFormat=JSON_TIMESTAMP_FORMAT + "XXX",
+        )
     if options:
         writer = writer.options(**dict(options))
     if partition_by:
