@@ -193,12 +193,23 @@ class LookupTables:
     def names(self) -> set[str]:
         return set(self._tables)
 
+    def prepare(self, lookups: Iterable[Lookup]) -> None:
+        """Reduce the given lookups to their keys and count them all in one Spark job."""
+        todo = list(dict.fromkeys((lk.table, lk.key) for lk in lookups if (lk.table, lk.key) not in self._keys))
+        if not todo:
+            return
+        keyed = {ref: joins.lookup_keys(self._tables[ref[0]], ref[1]) for ref in todo}
+        tagged = [k.select(F.lit(i).alias("__ref"), "__lookup_key") for i, k in enumerate(keyed.values())]
+        union = tagged[0]
+        for t in tagged[1:]:
+            union = union.unionByName(t)
+        sizes = {row["__ref"]: row["n"] for row in union.groupBy("__ref").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for i, (ref, keys) in enumerate(keyed.items()):
+            self._keys[ref] = (keys, int(sizes.get(i, 0)))
+
     def keys(self, lookup: Lookup) -> tuple[DataFrame, int]:
-        ref = (lookup.table, lookup.key)
-        if ref not in self._keys:
-            keys = joins.lookup_keys(self._tables[lookup.table], lookup.key)
-            self._keys[ref] = (keys, keys.count())
-        return self._keys[ref]
+        self.prepare([lookup])
+        return self._keys[(lookup.table, lookup.key)]
 
 
 def as_lookup_tables(lookups) -> LookupTables:
@@ -278,6 +289,7 @@ def flag_failures(
     """
     lookups = as_lookup_tables(lookups)
     require_lookups(checks, lookups)
+    lookups.prepare(c.rule.args[0] for c in checks if c.rule.kind == "in_lookup")
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     out = df
     conditions: list[Column] = []

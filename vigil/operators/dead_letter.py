@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from vigil.functions import values as V
 from vigil.operators.checks import Check, checks_from_mapping, flag_failures
-from vigil.session import DEFAULT_TUNING, RunContext, Tuning
+from vigil.session import DEFAULT_TUNING, RunContext, Tuning, spread
 
 DEAD_LETTER_SCHEMA = T.StructType(
     [
@@ -125,7 +125,7 @@ def validate(
     if not all_checks:
         return empty_dead_letter(df.sparkSession)
     needed = _needed_columns(df, record_id, all_checks)
-    pruned = df.select(*needed, *[c for c in carry if c not in needed])
+    pruned = spread(df.select(*needed, *[c for c in carry if c not in needed]))
     flagged, conditions = flag_failures(pruned, all_checks, ctx, lookups, tuning)
     return violations_from_flags(flagged, conditions, all_checks, source_name, record_id, ctx, tuple(carry))
 

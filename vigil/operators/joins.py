@@ -107,9 +107,12 @@ def drop_failing_records(
     row with a NULL identifier goes. NULLs are handled by that one flag, not
     by a join key, so rows with a NULL identifier never meet in one task.
     """
-    has_null = bad_ids.where(F.col("__bad_id").isNull()).limit(1).count() > 0
+    counts = bad_ids.agg(
+        F.count_if(F.col("__bad_id").isNull()).alias("nulls"),
+        F.count_if(F.col("__bad_id").isNotNull()).alias("ids"),
+    ).first()
+    has_null, n = counts["nulls"] > 0, counts["ids"]
     ids = bad_ids.where(F.col("__bad_id").isNotNull())
-    n = ids.count()
     key = F.col(record_id).cast("string")
     present = df.where(F.col(record_id).isNotNull())
     if n > 0:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.joins import drop_failing_records
+from vigil.operators.joins import checked_broadcast, drop_failing_records
 from vigil.session import DEFAULT_TUNING, Tuning, materialize
 
 
@@ -45,8 +45,12 @@ def held_back(
 ) -> DataFrame:
     """The complement of :func:`quarantine`: rows removed because their record failed."""
     bad = failing_identifiers(dead_letter, source_name)
-    has_null = bad.where(F.col("__bad_id").isNull()).limit(1).count() > 0
-    ids = bad.where(F.col("__bad_id").isNotNull())
+    counts = bad.agg(
+        F.count_if(F.col("__bad_id").isNull()).alias("nulls"),
+        F.count_if(F.col("__bad_id").isNotNull()).alias("ids"),
+    ).first()
+    has_null = counts["nulls"] > 0
+    ids = checked_broadcast(bad.where(F.col("__bad_id").isNotNull()), counts["ids"], tuning)
     present = df.where(F.col(record_id).isNotNull())
     removed = present.join(ids, present[record_id].cast("string") == ids["__bad_id"], "left_semi")
     if has_null:

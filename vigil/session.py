@@ -112,6 +112,16 @@ class Workspace:
         return f"{self.root}/{self._seq[0]:03d}-{name}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame with fewer partitions than the cluster has cores over all of them.
+
+    Large inputs already arrive in many splits and pass through unchanged; a small table
+    stored as one file would otherwise run all its per-row rule work in a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and return the written table.
 
