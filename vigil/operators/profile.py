@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators.checks import as_lookup_tables, checks_for, flag_failures
 from vigil.operators.rules import SEMANTIC_TYPES, TYPE_SYNONYMS
-from vigil.session import DEFAULT_TUNING, RunContext, Tuning
+from vigil.session import DEFAULT_TUNING, RunContext, Tuning, spread
 
 # Shapes of text values, checked after trimming spaces.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -40,6 +40,7 @@ def infer_column_types(df: DataFrame, source_name: str) -> DataFrame:
     """The narrowest logical type all values of each column fit: integer, float, boolean or
     text. Missing values (NULL, or empty after trimming spaces) are ignored; a column with no
     other value is float."""
+    df = spread(df)
     aggs = []
     for i, column in enumerate(df.columns):
         t = F.trim(as_text(df, column))
@@ -112,7 +113,7 @@ def suggest_semantic_types(
                 checks.append(check)
                 owners.append(idx)
     used = list(dict.fromkeys(c for c, _ in pairs))
-    flagged, conditions = flag_failures(df.select(*used) if used else df, checks, ctx, lookups, tuning)
+    flagged, conditions = flag_failures(spread(df.select(*used) if used else df), checks, ctx, lookups, tuning)
     fails: dict[int, list[Column]] = {}
     for idx, cond in zip(owners, conditions):
         fails.setdefault(idx, []).append(cond)
@@ -139,6 +140,7 @@ def suggest_semantic_types(
 def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact row and NULL counts and a HyperLogLog++ estimate of distinct non-NULL values per
     column (relative standard deviation ``rsd``)."""
+    df = spread(df)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, column in enumerate(df.columns):
         aggs += [

@@ -16,6 +16,7 @@ from vigil.functions import values as V
 from vigil.functions.udfs import CUSTOM_LENGTH, register_functions
 from vigil.operators.checks import checks_from_mapping, flag_failures
 from vigil.plans import customer_revenue as cr
+from vigil.session import spread
 
 MONEY = "decimal(38,2)"
 
@@ -46,7 +47,7 @@ def score_columns(df: DataFrame, source_name: str, mapping, ctx, lookups) -> Dat
     """
     pairs_checks = checks_from_mapping(mapping)
     columns = list(dict.fromkeys(c.source_column for c in pairs_checks))
-    flagged, conditions = flag_failures(df.select(*columns), pairs_checks, ctx, lookups)
+    flagged, conditions = flag_failures(spread(df.select(*columns)), pairs_checks, ctx, lookups)
     by_column: dict[str, list[Column]] = {c: [] for c in columns}
     for check, cond in zip(pairs_checks, conditions):
         by_column[check.source_column].append(cond)

@@ -118,6 +118,8 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already arrive in many splits and pass through unchanged; a small table
     stored as one file would otherwise run all its per-row rule work in a single task.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 

@@ -32,6 +32,7 @@ class KafkaTopic:
     topic: str
     offset: str = "earliest"
     max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None
 
     def read_options(self) -> dict[str, str]:
         out = {
@@ -42,6 +43,9 @@ class KafkaTopic:
         }
         if self.max_offsets_per_trigger:
             out["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
+        if self.min_partitions:
+            # Splits large topic partitions (a hot key's partition) over several tasks.
+            out["minPartitions"] = str(self.min_partitions)
         return out
 
     def write_options(self) -> dict[str, str]:
@@ -54,6 +58,7 @@ class KafkaTopic:
             config["topic"],
             config.get("offset", config.get("starting_offsets", "earliest")),
             config.get("max_offsets_per_trigger"),
+            config.get("min_partitions"),
         )
 
 
