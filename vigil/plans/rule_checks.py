@@ -9,7 +9,6 @@ returns the violations in the dead-letter schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigil.operators import checks as C
 from vigil.operators.checks import LookupTables
