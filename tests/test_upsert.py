@@ -60,7 +60,7 @@ def test_incremental_load_restarts_after_a_failed_commit(spark, sf001, scratch,
     mark = table.high_water_mark()
     original = VersionedTable.commit
 
-    def fail_after_data(self, df, high_water_mark=None):
+    def fail_after_data(self, df, high_water_mark=None, replace=False):
         df.write.mode("errorifexists").parquet(f"{self.root}/orphan")
         raise RuntimeError("stopped before the commit")
 
@@ -73,3 +73,15 @@ def test_incremental_load_restarts_after_a_failed_commit(spark, sf001, scratch,
     full = VersionedTable(spark, f"{scratch}/full")
     dimensions.load_transactions(full, txn)
     assert rows(table.read()) == rows(full.read())
+
+
+def test_layers_are_compacted_and_resolve_newest_first(spark, sf001, scratch):
+    members = read_table(spark, sf001, "member_records")
+    parts = members.randomSplit([1.0] * 5, seed=3)
+    table = VersionedTable(spark, f"{scratch}/layers", max_layers=3)
+    for p in parts:
+        dimensions.merge_members(table, p)
+        assert len(table.layers()) <= 3
+    expected = rows(latest_versions(members, dimensions.MEMBER_KEY, dimensions.MEMBER_ORDER))
+    assert rows(table.read()) == expected
+    assert table.read().groupBy("customer_id").count().where("count > 1").count() == 0

@@ -6,8 +6,8 @@ aggregate, so Spark combines rows on each partition before the shuffle and a hot
 brings all its rows to one task; it is also commutative and idempotent, which is what makes
 a merge independent of the order and repetition of extracts.
 
-``VersionedTable`` stores each merge result as a new Parquet version under its root and then
-records the version (and a high-water mark) in a commit entry. Readers follow the highest
+``VersionedTable`` stores each merge as a new Parquet layer under its root and then records
+the version (its layers and a high-water mark) in a commit entry. Readers follow the highest
 commit, so a run that stops midway leaves the previous version in force, and re-running it
 merges the same rows again with the same result.
 """
@@ -15,6 +15,7 @@ merges the same rows again with the same result.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,17 +23,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from vigil.session import materialize
+from vigil.operators.joins import checked_broadcast
+from vigil.session import DEFAULT_TUNING, Tuning, materialize
 
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
-        T.StructField("data", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("layers", T.StringType()),
         T.StructField("high_water_mark", T.StringType()),
         T.StructField("committed_at", T.StringType()),
     ]
 )
 
+# Layers a table may have before a merge compacts them into one.
+MAX_LAYERS = 8
+
 
 def version_order(df: DataFrame, order_by: list[str]) -> list[Column]:
     """Ordering of competing versions: ``order_by`` as typed, then every other column as
@@ -53,11 +59,21 @@ def latest_versions(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
 
 
 class VersionedTable:
-    """A table at ``root`` whose contents change only by committing a new version."""
+    """A keyed table at ``root`` whose contents change only by committing a new version.
+
+    A version is a list of layers, oldest first. A merge writes one new layer holding only
+    the new versions of the keys it touches, so its write is proportional to the change, not
+    to the table. Reading resolves the layers: a row of a layer counts unless its key is in a
+    newer layer, an anti join against the newer layers' keys whose recorded row counts decide
+    whether they are broadcast. After ``max_layers`` layers a merge compacts them into one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_layers: int = MAX_LAYERS, tuning: Tuning = DEFAULT_TUNING):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.max_layers = max_layers
+        self.tuning = tuning
+        self._key: str | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -72,23 +88,43 @@ class VersionedTable:
         row = commits.where(F.col("version").isNotNull()).orderBy(F.col("version").desc()).limit(1).collect()
         return row[0].asDict() if row else None
 
+    def layers(self) -> list[dict]:
+        head = self.head()
+        return json.loads(head["layers"]) if head else []
+
     def read(self) -> DataFrame | None:
         head = self.head()
-        return self.spark.read.parquet(head["data"]) if head else None
+        if not head:
+            return None
+        layers = json.loads(head["layers"])
+        frames = [self.spark.read.parquet(layer["path"]) for layer in layers]
+        key = head["key"]
+        out = frames[-1]
+        newer_keys, newer_rows = frames[-1].select(key), layers[-1]["rows"]
+        for layer, frame in zip(reversed(layers[:-1]), reversed(frames[:-1])):
+            keys = checked_broadcast(newer_keys, newer_rows, self.tuning)
+            out = out.unionByName(frame.join(keys, key, "left_anti"))
+            newer_keys, newer_rows = newer_keys.unionByName(frame.select(key)), newer_rows + layer["rows"]
+        return out
 
     def high_water_mark(self):
         head = self.head()
         return head["high_water_mark"] if head else None
 
-    def commit(self, df: DataFrame, high_water_mark=None) -> dict:
+    def commit(self, df: DataFrame, high_water_mark=None, replace: bool = False) -> dict:
+        """Write ``df`` as a new layer (or as the only layer) and record the new version."""
         head = self.head()
         version = (head["version"] + 1) if head else 1
-        data = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(data)
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.parquet(path).count()
+        layers = [] if (replace or not head) else json.loads(head["layers"])
+        layers.append({"path": path, "rows": rows})
         mark = high_water_mark if high_water_mark is not None else (head or {}).get("high_water_mark")
         entry = {
             "version": version,
-            "data": data,
+            "key": self._key or (head or {}).get("key"),
+            "layers": json.dumps(layers),
             "high_water_mark": None if mark is None else str(mark),
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         }
@@ -97,12 +133,29 @@ class VersionedTable:
         )
         return entry
 
+    def compact(self) -> None:
+        """Rewrite the resolved table as a single layer."""
+        current = self.read()
+        if current is not None:
+            self.commit(current, replace=True)
+
     def merge_latest(self, updates: DataFrame, key: str, order_by: list[str], high_water_mark=None) -> DataFrame:
-        """Merge ``updates`` by ``key`` keeping the latest version; returns the new contents."""
+        """Merge ``updates`` by ``key`` keeping the latest version; returns the new contents.
+
+        Only the current rows of the keys in ``updates`` are read back into the merge, through
+        a semi join with those keys (broadcast when counted small).
+        """
+        self._key = key
+        updates = updates.where(F.col(key).isNotNull())
         current = self.read()
-        combined = updates if current is None else current.unionByName(updates)
-        merged = materialize(latest_versions(combined, key, order_by), "merge")
-        self.commit(merged, high_water_mark)
+        if current is None:
+            self.commit(latest_versions(updates, key, order_by), high_water_mark)
+            return self.read()
+        changed = materialize(updates.select(key).distinct(), "changed-keys")
+        touched = current.join(checked_broadcast(changed, changed.count(), self.tuning), key, "left_semi")
+        self.commit(latest_versions(touched.unionByName(updates), key, order_by), high_water_mark)
+        if len(self.layers()) > self.max_layers:
+            self.compact()
         return self.read()
 
 
