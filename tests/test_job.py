@@ -94,3 +94,10 @@ def test_python_functions_need_a_callable_or_opt_in(spark):
     row = spark.sql("SELECT shout('a') AS s, twice(21) AS t").first()
     assert (row["s"], row["t"]) == ("A!", 42)
     assert type_ddl("DecimalType(12, 2)") == "decimal(12,2)" and type_ddl("int") == "int"
+
+
+def test_rerun_replaces_the_dead_letter(spark, scratch):
+    run_job(spark, config(spark, scratch))
+    first = spark.read.parquet(f"{scratch}/dl").count()
+    run_job(spark, config(spark, scratch))
+    assert spark.read.parquet(f"{scratch}/dl").count() == first == 2
