@@ -97,7 +97,8 @@ def test_python_functions_need_a_callable_or_opt_in(spark):
 
 
 def test_rerun_replaces_the_dead_letter(spark, scratch):
-    run_job(spark, config(spark, scratch))
+    cfg = config(spark, scratch)
+    run_job(spark, cfg)
     first = spark.read.parquet(f"{scratch}/dl").count()
-    run_job(spark, config(spark, scratch))
+    run_job(spark, cfg)
     assert spark.read.parquet(f"{scratch}/dl").count() == first == 2
