@@ -97,10 +97,7 @@ def number_test(column: str | Column, dtype: T.DataType, test) -> Column:
         trimmed = F.trim(c)
         exact = trimmed.try_cast(_EXACT)
         wide = trimmed.try_cast(T.DoubleType())
-        return F.when(
-            trimmed.rlike(NUMBER_TEXT),
-            F.when(exact.isNotNull(), test(exact)).otherwise(test(wide)),
-        )
+        return F.when(trimmed.rlike(NUMBER_TEXT), F.coalesce(test(exact), test(wide)))
     if is_numeric(dtype):
         return test(c)
     raise TypeError(f"column of type {dtype.simpleString()} holds no number")

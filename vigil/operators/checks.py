@@ -259,9 +259,10 @@ def row_predicate(check: Check, dtype: T.DataType, ctx: RunContext) -> Column:
     elif kind == "pattern":
         failed = ~_text(c, dtype).rlike(rule.args[0])
     elif kind in ("positive", "at_least", "between"):
-        failed = V.number_is_malformed(c, dtype) | ~F.coalesce(
-            V.number_test(c, dtype, _number_test(kind, rule.args)), F.lit(False)
-        )
+        passed = V.number_test(c, dtype, _number_test(kind, rule.args))
+        if V.is_floating(dtype):
+            passed = passed & ~F.isnan(c)
+        failed = ~F.coalesce(passed, F.lit(False))
     elif kind in ("not_future", "recent"):
         d = V.parsed_date(c, dtype, fmt)
         if kind == "not_future":
