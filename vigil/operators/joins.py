@@ -97,21 +97,25 @@ def drop_failing_records(
     record_id: str,
     bad_ids: DataFrame,
     tuning: Tuning = DEFAULT_TUNING,
+    counts: tuple[bool, int] | None = None,
 ) -> DataFrame:
     """Keep the rows whose identifier, as text, is not NULL-safely among ``bad_ids``.
 
     ``bad_ids`` has one distinct text column ``__bad_id`` and should already be written to
-    storage, as it is counted here. When more identifiers fail than may be broadcast, the
+    storage, as it is counted here (unless ``counts``, whether a NULL identifier failed and
+    how many non-NULL identifiers did, are given). When more identifiers fail than may be broadcast, the
     anti join shuffles; adaptive execution splits a partition that a hot identifier swells.
     A NULL identifier counts as one record: if any failure carries a NULL identifier every
     row with a NULL identifier goes. NULLs are handled by that one flag, not
     by a join key, so rows with a NULL identifier never meet in one task.
     """
-    counts = bad_ids.agg(
-        F.count_if(F.col("__bad_id").isNull()).alias("nulls"),
-        F.count_if(F.col("__bad_id").isNotNull()).alias("ids"),
-    ).first()
-    has_null, n = counts["nulls"] > 0, counts["ids"]
+    if counts is None:
+        row = bad_ids.agg(
+            F.count_if(F.col("__bad_id").isNull()).alias("nulls"),
+            F.count_if(F.col("__bad_id").isNotNull()).alias("ids"),
+        ).first()
+        counts = (row["nulls"] > 0, row["ids"])
+    has_null, n = counts
     ids = bad_ids.where(F.col("__bad_id").isNotNull())
     key = F.col(record_id).cast("string")
     present = df.where(F.col(record_id).isNotNull())

@@ -25,6 +25,40 @@ def failing_identifiers(dead_letter: DataFrame, source_name: str) -> DataFrame:
     return materialize(ids, f"failing-ids-{source_name}")
 
 
+def quarantine_sources(
+    sources: dict[str, tuple[DataFrame, str]],
+    dead_letter: DataFrame,
+    tuning: Tuning = DEFAULT_TUNING,
+) -> dict[str, DataFrame]:
+    """Quarantine several sources of one run: ``{name: (frame, record_id)}`` to clean frames.
+
+    The failing identifiers of all sources come from one pass over the dead letter, written
+    once, and are counted per source in one job.
+    """
+    if not sources:
+        return {}
+    ids = materialize(
+        dead_letter.where(F.col("source_name").isin(list(sources)))
+        .select("source_name", F.col("record_identifier_value").alias("__bad_id"))
+        .distinct(),
+        "failing-ids",
+    )
+    stats = {
+        row["source_name"]: (row["nulls"] > 0, row["ids"])
+        for row in ids.groupBy("source_name")
+        .agg(
+            F.count_if(F.col("__bad_id").isNull()).alias("nulls"),
+            F.count_if(F.col("__bad_id").isNotNull()).alias("ids"),
+        )
+        .collect()
+    }
+    out = {}
+    for name, (df, record_id) in sources.items():
+        mine = ids.where(F.col("source_name") == name).select("__bad_id")
+        out[name] = drop_failing_records(df, record_id, mine, tuning, stats.get(name, (False, 0)))
+    return out
+
+
 def quarantine(
     df: DataFrame,
     dead_letter: DataFrame,

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigil.functions.udfs import CUSTOM_LENGTH, CUSTOM_UPPER
 from vigil.operators.checks import LookupTables
 from vigil.operators.dead_letter import dead_letter, validate
-from vigil.operators.quarantine import quarantine
+from vigil.operators.quarantine import quarantine, quarantine_sources
 from vigil.plans.job import JobResult, run_job
 from vigil.session import RunContext, Workspace, materialize
 from vigil.sources.files import read_table
@@ -132,10 +132,9 @@ def checked_run(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame, di
     """Sources, the dead letter written once to shared storage, and the clean sources."""
     sources = {TRANSACTIONS: transactions(spark, data_dir), MEMBERS: members(spark, data_dir)}
     dl = materialize(dead_letter_all_sources(spark, data_dir), "dead-letter")
-    clean = {
-        TRANSACTIONS: quarantine(sources[TRANSACTIONS], dl, TRANSACTIONS, "txn_id"),
-        MEMBERS: quarantine(sources[MEMBERS], dl, MEMBERS, "customer_id"),
-    }
+    clean = quarantine_sources(
+        {TRANSACTIONS: (sources[TRANSACTIONS], "txn_id"), MEMBERS: (sources[MEMBERS], "customer_id")}, dl
+    )
     return sources, dl, clean
 
 

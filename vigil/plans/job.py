@@ -32,7 +32,7 @@ from vigil.functions.udfs import register_functions
 from vigil.operators import checks as C
 from vigil.operators.checks import LookupTables, checks_from_mapping, require_lookups
 from vigil.operators.dead_letter import dead_letter, validate
-from vigil.operators.quarantine import quarantine
+from vigil.operators.quarantine import quarantine_sources
 from vigil.operators.rules import lookups_used
 from vigil.plans.steps import register_views, run_steps
 from vigil.session import DEFAULT_TUNING, RunContext, Tuning, materialize
@@ -139,10 +139,9 @@ def run_job(spark: SparkSession, config: Mapping, tuning: Tuning = DEFAULT_TUNIN
         dl = dead_letter(*frames)
         dl = write_dead_letter(dl, dl_target) if dl_target else materialize(dl, "dead-letter")
 
-    clean = {
-        alias: quarantine(df, dl, alias, source_cfgs[alias]["record_id"], tuning) if plans[alias] else df
-        for alias, df in sources.items()
-    }
+    checked = {alias: (df, source_cfgs[alias]["record_id"]) for alias, df in sources.items() if plans[alias]}
+    cleaned = quarantine_sources(checked, dl, tuning) if dl is not None else {}
+    clean = {alias: cleaned.get(alias, df) for alias, df in sources.items()}
     result = None
     if config.get("steps"):
         result = run_steps(spark, clean, config["steps"], dl)
