@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import duckdb_rows, normalized
-from vigil.plans import config_runner, profiling, reference_sql, sql_examples
+from vigil.plans import config_runner, profiling, result_sql, sql_examples
 from vigil.plans import customer_revenue as cr
 from vigil.operators.dead_letter import dead_letter, validate
 
@@ -62,7 +62,7 @@ def test_amount_quantiles_are_within_one_percent_of_rank(spark, odd):
 
 
 def test_auto_mapped_validation_uses_the_suggested_mapping(spark, odd):
-    _, suggested = duckdb_rows(reference_sql("suggest_semantic_types"), odd)
+    _, suggested = duckdb_rows(result_sql("suggest_semantic_types"), odd)
     mapping = {}
     for source, column, semantic_type in suggested:
         if semantic_type:
@@ -77,8 +77,8 @@ def test_auto_mapped_validation_uses_the_suggested_mapping(spark, odd):
 
 def test_config_runner_summary_matches_dead_letter_and_quarantine(spark, odd):
     summary = {(r["source_name"], r["check_type"]): r for r in config_runner.config_driven_job_runner(spark, odd).collect()}
-    _, dl = duckdb_rows(reference_sql("dead_letter_all_sources"), odd)
-    _, clean = duckdb_rows(reference_sql("clean_transactions"), odd)
+    _, dl = duckdb_rows(result_sql("dead_letter_all_sources"), odd)
+    _, clean = duckdb_rows(result_sql("clean_transactions"), odd)
     counts = Counter(row[1] for row in dl if row[3] == "transactions")
     for check_type, n in counts.items():
         assert summary[("transactions", check_type)]["violations"] == n

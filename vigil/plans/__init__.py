@@ -11,10 +11,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The DuckDB statement of what job ``name`` returns, over tables registered by name."""
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
