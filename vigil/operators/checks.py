@@ -181,7 +181,7 @@ def checks_from_mapping(mapping, date_formats: Mapping[str, str] | None = None)
 
 
 class LookupTables:
-    """Lookup tables by name, each reduced once to its distinct non-NULL keys and counted."""
+    """Lookup tables by name, each reduced to its non-NULL keys and counted once."""
 
     def __init__(self, tables: Mapping[str, DataFrame] | None = None):
         self._tables = dict(tables or {})
@@ -194,18 +194,18 @@ class LookupTables:
         return set(self._tables)
 
     def prepare(self, lookups: Iterable[Lookup]) -> None:
-        """Reduce the given lookups to their keys and count them all in one Spark job."""
+        """Count the non-NULL keys of the given lookups, all in one Spark job."""
         todo = list(dict.fromkeys((lk.table, lk.key) for lk in lookups if (lk.table, lk.key) not in self._keys))
         if not todo:
             return
         keyed = {ref: joins.lookup_keys(self._tables[ref[0]], ref[1]) for ref in todo}
-        tagged = [k.select(F.lit(i).alias("__ref"), "__lookup_key") for i, k in enumerate(keyed.values())]
+        tagged = [k.select(F.lit(i).alias("__ref")) for i, k in enumerate(keyed.values())]
         union = tagged[0]
         for t in tagged[1:]:
             union = union.unionByName(t)
-        sizes = {row["__ref"]: row["n"] for row in union.groupBy("__ref").agg(F.count(F.lit(1)).alias("n")).collect()}
+        sizes = union.agg(*[F.count_if(F.col("__ref") == i).alias(f"n{i}") for i in range(len(tagged))]).first()
         for i, (ref, keys) in enumerate(keyed.items()):
-            self._keys[ref] = (keys, int(sizes.get(i, 0)))
+            self._keys[ref] = (keys, int(sizes[f"n{i}"]))
 
     def keys(self, lookup: Lookup) -> tuple[DataFrame, int]:
         self.prepare([lookup])

@@ -66,8 +66,9 @@ def flag_duplicates(df: DataFrame, column: str, flag: str, tuning: Tuning = DEFA
 
 
 def lookup_keys(lookup: DataFrame, key: str) -> DataFrame:
-    """The distinct non-NULL keys of a lookup table; NULL keys never allow anything."""
-    return lookup.select(F.col(key).alias("__lookup_key")).where(F.col("__lookup_key").isNotNull()).distinct()
+    """The non-NULL keys of a lookup table; NULL keys never allow anything. Repeated keys
+    stay: the existence join below does not multiply rows, so no de-duplication is needed."""
+    return lookup.select(F.col(key).alias("__lookup_key")).where(F.col("__lookup_key").isNotNull())
 
 
 def flag_missing(
@@ -80,16 +81,21 @@ def flag_missing(
 ) -> DataFrame:
     """Add boolean ``flag``: the non-NULL value is equal to no key of the lookup.
 
-    ``keys`` comes from :func:`lookup_keys` (distinct, so the left join adds no rows) and
-    ``key_rows`` is its counted size, which decides whether it is broadcast.
+    An EXISTS subquery per row, which Spark plans as an existence join: broadcast when
+    ``key_rows`` (the counted keys, repeats included) is within the limit, otherwise a sort-
+    merge existence join. Streaming frames use a left join with the de-duplicated keys.
     """
     value = df[column] if isinstance(column, str) else column
-    marks = keys.select(F.col("__lookup_key"), F.lit(True).alias("__lookup_hit"))
-    marks = checked_broadcast(marks, key_rows, tuning)
-    joined = df.join(marks, value == marks["__lookup_key"], "left")
-    return joined.withColumn(flag, value.isNotNull() & F.col("__lookup_hit").isNull()).drop(
-        "__lookup_key", "__lookup_hit"
-    )
+    if df.isStreaming:
+        marks = keys.distinct().select("__lookup_key", F.lit(True).alias("__lookup_hit"))
+        joined = df.join(checked_broadcast(marks, key_rows, tuning), value == marks["__lookup_key"], "left")
+        return joined.withColumn(flag, value.isNotNull() & F.col("__lookup_hit").isNull()).drop(
+            "__lookup_key", "__lookup_hit"
+        )
+    side = checked_broadcast(keys, key_rows, tuning)
+    probed = df.select("*", (F.col(column) if isinstance(column, str) else column).alias("__probe"))
+    hit = side.where(F.col("__lookup_key") == F.col("__probe").outer()).exists()
+    return probed.select("*", (F.col("__probe").isNotNull() & ~hit).alias(flag)).drop("__probe")
 
 
 def drop_failing_records(
