@@ -7,6 +7,8 @@
   and corrected resends) with what changed.
 * ``late_arrivals`` measures, per business month, how many rows landed more than 30 days
   after their transaction date.
+* ``quality_by_source_file`` scores every landed file: rows, rows failing at least one rule
+  of the transaction mapping, and the share that passes, to find bad deliveries.
 """
 
 from __future__ import annotations
@@ -16,9 +18,12 @@ from pyspark.sql import functions as F
 
 from vigil.functions import values as V
 from vigil.operators import checks as C
-from vigil.operators.checks import LookupTables
+from functools import reduce
+
+from vigil.operators.checks import LookupTables, checks_from_mapping, flag_failures
 from vigil.operators.dead_letter import validate
 from vigil.plans import customer_revenue as cr
+from vigil.session import spread
 
 LATE_AFTER_DAYS = 30
 
@@ -76,3 +81,26 @@ def lateness(txn: DataFrame, date_format: str = "dd/MM/yyyy") -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business month: rows, rows landed more than 30 days late, the longest delay."""
     return lateness(cr.transactions(spark, data_dir))
+
+
+def quality_by_file(txn: DataFrame, ctx, lookups) -> DataFrame:
+    """Rows and failing rows (any rule of the transaction mapping) per landed file."""
+    checks = checks_from_mapping(cr.TRANSACTIONS_MAPPING)
+    columns = list(dict.fromkeys(["source_file"] + [c.source_column for c in checks]))
+    flagged, conditions = flag_failures(spread(txn.select(*columns)), checks, ctx, lookups)
+    failed = reduce(lambda a, b: a | b, conditions)
+    return flagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(failed).alias("failing_rows"),
+    ).select(
+        "source_file",
+        F.col("rows").cast("bigint"),
+        F.col("failing_rows").cast("bigint"),
+        (F.lit(1.0) - F.col("failing_rows") / F.col("rows")).alias("pass_rate"),
+    )
+
+
+def quality_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed transactions file: rows, rows failing any rule, pass rate."""
+    tables = cr.lookups(spark, data_dir, ("valid_postcodes", "valid_products", "valid_currencies"))
+    return quality_by_file(cr.transactions(spark, data_dir), cr.context(), tables)
