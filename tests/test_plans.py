@@ -40,9 +40,19 @@ def test_duplicate_flags_agree_across_join_strategies(spark):
     rows = [(i, "hot" if i % 3 else f"v{i % 7}") for i in range(60)] + [(100, None), (101, "solo")]
     df = spark.createDataFrame(rows, "id int, v string")
     results = []
-    for tuning in (Tuning(), Tuning(broadcast_rows=0), Tuning(broadcast_rows=0, hot_rows=10)):
+    for tuning in (Tuning(), Tuning(broadcast_rows=0), Tuning(broadcast_rows=5, hot_rows=10)):
         flagged = flag_duplicates(df, "v", "dup", tuning)
         results.append(sorted((r["id"], r["dup"]) for r in flagged.collect()))
     assert results[0] == results[1] == results[2]
     flags = dict(results[0])
     assert flags[100] is False and flags[101] is False and flags[1] is True
+
+
+def test_hot_duplicate_values_skip_the_shuffle(spark):
+    rows = [(i, "hot") for i in range(40)] + [(100 + i, f"c{i // 2}") for i in range(20)]
+    df = spark.createDataFrame(rows, "id int, v string")
+    # 11 repeated values exceed the broadcast limit; the one hot value (40 rows) fits it.
+    flagged = flag_duplicates(df, "v", "dup", Tuning(broadcast_rows=5, hot_rows=10))
+    plan = plan_text(flagged)
+    assert "Union" in plan and "BroadcastHashJoin" in plan
+    assert all(r["dup"] for r in flagged.collect())
