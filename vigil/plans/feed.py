@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions import values as V
-from vigil.operators.checks import LookupTables
-from vigil.operators.dead_letter import dead_letter, validate
+from vigil.operators.checks import LookupTables, checks_from_mapping, custom, flag_failures
+from vigil.operators.dead_letter import dead_letter, validate, violations_from_flags
 from vigil.operators.quarantine import quarantine
 from vigil.plans import customer_revenue as cr
 from vigil.session import RunContext, Workspace, materialize, spread
@@ -105,12 +105,21 @@ def feed_violations(parsed: DataFrame, ctx: RunContext, lookups) -> DataFrame:
 
 def feed_violations_by_day(parsed: DataFrame, ctx: RunContext, lookups) -> DataFrame:
     """Feed violations with ``event_day``: the transaction date as a calendar day, NULL when
-    it does not parse or the message is malformed."""
-    good = parsed.where(~F.col("__malformed")).select("partition", "offset", *MESSAGE_FIELDS).withColumn(
-        "event_day", V.parsed_date("transaction_date", T.StringType(), ctx.date_format)
+    it does not parse or the message is malformed.
+
+    One pass over the parsed records: the malformed-message check and the feed's rules are
+    flagged on the same rows and exploded together, each rule gated on the message being
+    well-formed, so the topic is read once (a union of two branches would read it twice).
+    """
+    well_formed = ~F.col("__malformed")
+    frame = parsed.withColumn(
+        "event_day", F.when(well_formed, V.parsed_date("transaction_date", T.StringType(), ctx.date_format))
     )
-    rules = validate(good, SOURCE_NAME, RECORD_ID, ctx, mapping=FEED_MAPPING, lookups=lookups, carry=("event_day",))
-    return malformed_violations(parsed, ctx, ("event_day",)).unionByName(rules)
+    rules = checks_from_mapping(FEED_MAPPING)
+    malformed = custom("value", "Validity", F.col("__malformed"), MALFORMED_DETAILS, value_column="__value")
+    flagged, conditions = flag_failures(frame, rules + [malformed], ctx, lookups)
+    gated = [well_formed & failed for failed in conditions[:-1]] + [conditions[-1]]
+    return violations_from_flags(flagged, gated, rules + [malformed], SOURCE_NAME, RECORD_ID, ctx, ("event_day",))
 
 
 def clean_messages(parsed: DataFrame, dl: DataFrame) -> DataFrame:
@@ -141,3 +150,21 @@ def feed_batch_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "feed_messages")
     _, clean = run_feed_batch(records, cr.context(), feed_lookups(spark, data_dir), Workspace.create(spark, "feed"))
     return clean
+
+
+def feed_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the feed per transaction day, field and check type, computed in batch
+    over every landed record of ``feed_messages.parquet``.
+
+    The batch counterpart of the streaming running counts: the same parsing, rules and
+    ``event_day`` (NULL when the date does not parse or the message is malformed), with
+    redelivered copies counted each time. Use it to backfill or audit the streaming counts
+    from the landed topic. The count is a plain grouped aggregate, so Spark combines per
+    partition before the shuffle and only one row per day, field and check leaves each task.
+    """
+    records = read_table(spark, data_dir, "feed_messages")
+    parsed = parse_messages(records)
+    violations = feed_violations_by_day(parsed, cr.context(), feed_lookups(spark, data_dir))
+    return violations.groupBy("event_day", "field_name", "check_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("violations")
+    )
