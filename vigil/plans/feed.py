@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from vigil.functions import values as V
 from vigil.operators.checks import LookupTables, checks_from_mapping, custom, flag_failures
-from vigil.operators.dead_letter import dead_letter, validate, violations_from_flags
+from vigil.operators.dead_letter import dead_letter, violations_from_flags
 from vigil.operators.quarantine import quarantine
 from vigil.plans import customer_revenue as cr
 from vigil.session import RunContext, Workspace, materialize, spread
@@ -79,47 +79,30 @@ def parse_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def malformed_violations(parsed: DataFrame, ctx: RunContext, carry: tuple[str, ...] = ()) -> DataFrame:
-    return parsed.where(F.col("__malformed")).select(
-        F.lit(ctx.run_id).alias("run_id"),
-        F.lit("Validity").alias("check_type"),
-        F.lit(MALFORMED_DETAILS).alias("details"),
-        F.lit(SOURCE_NAME).alias("source_name"),
-        F.lit("value").alias("field_name"),
-        F.col("__value").alias("field_value"),
-        F.lit(RECORD_ID).alias("record_identifier_name"),
-        F.col("txn_id").cast("string").alias("record_identifier_value"),
-        ctx.run_time_col().alias("run_time"),
-        *[F.lit(None).cast("date").alias(c) for c in carry],
-    )
+def _violations_one_pass(frame: DataFrame, ctx: RunContext, lookups, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The malformed-message check and the feed's rules flagged on the same rows and exploded
+    together, each rule gated on the message being well-formed, so the records are read once
+    (a union of a malformed branch and a rules branch would read them twice)."""
+    rules = checks_from_mapping(FEED_MAPPING)
+    malformed = custom("value", "Validity", F.col("__malformed"), MALFORMED_DETAILS, value_column="__value")
+    flagged, conditions = flag_failures(frame, rules + [malformed], ctx, lookups)
+    gated = [~F.col("__malformed") & failed for failed in conditions[:-1]] + [conditions[-1]]
+    return violations_from_flags(flagged, gated, rules + [malformed], SOURCE_NAME, RECORD_ID, ctx, carry)
 
 
 def feed_violations(parsed: DataFrame, ctx: RunContext, lookups) -> DataFrame:
-    """Malformed messages plus rule violations of the well-formed ones."""
-    good = parsed.where(~F.col("__malformed")).select("partition", "offset", *MESSAGE_FIELDS)
-    return dead_letter(
-        malformed_violations(parsed, ctx),
-        validate(good, SOURCE_NAME, RECORD_ID, ctx, mapping=FEED_MAPPING, lookups=lookups),
-    )
+    """Malformed messages plus rule violations of the well-formed ones, in the dead-letter schema."""
+    return dead_letter(_violations_one_pass(parsed, ctx, lookups))
 
 
 def feed_violations_by_day(parsed: DataFrame, ctx: RunContext, lookups) -> DataFrame:
     """Feed violations with ``event_day``: the transaction date as a calendar day, NULL when
-    it does not parse or the message is malformed.
-
-    One pass over the parsed records: the malformed-message check and the feed's rules are
-    flagged on the same rows and exploded together, each rule gated on the message being
-    well-formed, so the topic is read once (a union of two branches would read it twice).
-    """
-    well_formed = ~F.col("__malformed")
+    it does not parse or the message is malformed."""
     frame = parsed.withColumn(
-        "event_day", F.when(well_formed, V.parsed_date("transaction_date", T.StringType(), ctx.date_format))
+        "event_day",
+        F.when(~F.col("__malformed"), V.parsed_date("transaction_date", T.StringType(), ctx.date_format)),
     )
-    rules = checks_from_mapping(FEED_MAPPING)
-    malformed = custom("value", "Validity", F.col("__malformed"), MALFORMED_DETAILS, value_column="__value")
-    flagged, conditions = flag_failures(frame, rules + [malformed], ctx, lookups)
-    gated = [well_formed & failed for failed in conditions[:-1]] + [conditions[-1]]
-    return violations_from_flags(flagged, gated, rules + [malformed], SOURCE_NAME, RECORD_ID, ctx, ("event_day",))
+    return _violations_one_pass(frame, ctx, lookups, ("event_day",))
 
 
 def clean_messages(parsed: DataFrame, dl: DataFrame) -> DataFrame:
