@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import ngram_model, substring_dedup
+from vigil.llm import near_duplicates, ngram_model, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,9 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 13 words or more that an earlier document has."""
     cleaned = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"), "doc_id", "text", 13)
     return cleaned.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "spans")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: three-word shingles, at most two bits apart."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), "doc_id", "text", shingle=3, radius=2)
+    return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm import chunks
-from vigil.llm.words import find_words, hash_runs, hash_words, whole_runs
+from vigil.llm.words import find_words, hash_runs, hash_words, single_spaced, whole_runs
 from vigil.session import materialize
 
 CLEANED = "id bigint, n_words bigint, n_removed bigint, spans array<struct<first:bigint,words:bigint>>, kept string"
@@ -95,9 +95,8 @@ def _clean(length: int):
         np.add.at(edge, repeated + length, -1)
         gone = np.cumsum(edge)[:-1] > 0
         kept_bytes = np.repeat(~gone, runs.lengths + 1)
-        n_bytes = np.cumsum(np.append(0, runs.lengths + 1))
-        spaced = runs.data[np.arange(n_bytes[-1]) - np.repeat(n_bytes[:-1] - runs.first, runs.lengths + 1)]
-        spaced[n_bytes[1:] - 1] = 0x20
+        spaced, n_bytes = single_spaced(runs.data, runs.first, runs.lengths)
+        n_bytes = np.append(n_bytes, len(spaced))
         for i, doc in enumerate(block["ids"]):
             low, high = runs.bounds[i], runs.bounds[i + 1]
             out = gone[low:high]

@@ -109,3 +109,14 @@ def whole_runs(bounds: np.ndarray, length: int) -> np.ndarray:
     """For each run of ``length`` words of the joined texts, whether it lies within one text."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     return text[length - 1 :] == text[: len(text) - length + 1]
+
+
+def single_spaced(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words' bytes with one space after each, and where each word starts there."""
+    ends = starts + lengths
+    keep = np.zeros(len(data) + 1, np.int8)
+    keep[starts] = 1
+    keep[ends + 1] -= 1
+    spaced = data.copy()
+    spaced[ends] = 0x20
+    return spaced[np.cumsum(keep[:-1], dtype=np.int8).view(bool)], np.cumsum(lengths + 1) - lengths - 1
