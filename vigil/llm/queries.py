@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import near_duplicates, ngram_model, substring_dedup
+from vigil.llm import decontamination, html_text, language_id, license_scan, near_duplicates, ngram_model, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: three-word shingles, at most two bits apart."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), "doc_id", "text", shingle=3, radius=2)
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents outside fold 1 of 3."""
+    docs = _table(spark, data_dir, "documents")
+    labelled = docs.filter(_fold("doc_id", 3) != 1)
+    found = language_id.detect_languages(docs.select("doc_id", "text"), "text", labelled, "lang")
+    return found.select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document has, with the window that is most like it."""
+    found = decontamination.with_leaks(_table(spark, data_dir, "documents").select("doc_id", "text"), "text", _table(spark, data_dir, "benchmark"), "item_id", "text")
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", F.col("leak.item").alias("item_id"), "leak.first_word", "leak.n_words", "leak.similarity")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return _table(spark, data_dir, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements of every document."""
+    found = license_scan.scan_licenses(_table(spark, data_dir, "documents"), "doc_id", "text")
+    return found.select(F.col("id").alias("doc_id"), "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word", F.col("phrase_labels").alias("base_labels"), "labels", "score")

@@ -120,3 +120,16 @@ def single_spaced(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     spaced = data.copy()
     spaced[ends] = 0x20
     return spaced[np.cumsum(keep[:-1], dtype=np.int8).view(bool)], np.cumsum(lengths + 1) - lengths - 1
+
+
+#: Bytes of words of letters and digits, once A-Z are in lower case: all but ASCII punctuation, spaces and controls.
+PLAIN_WORD_BYTES = np.zeros(256, bool)
+PLAIN_WORD_BYTES[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+
+
+def hash_text(text: str, word_bytes: np.ndarray) -> np.ndarray:
+    """Word hashes of one text, A-Z in lower case."""
+    data, offsets = joined(pa.array([text]))
+    data = LOWER[data]
+    starts, lengths, _ = find_words(data, offsets, word_bytes)
+    return hash_words(data, starts, lengths)
