@@ -5,7 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, html_text, language_id, license_scan, near_duplicates, ngram_model, substring_dedup
+from vigil.llm import (
+    decontamination,
+    embedding_duplicates,
+    html_text,
+    language_id,
+    license_scan,
+    mixing,
+    near_duplicates,
+    ngram_model,
+    sharding,
+    substring_dedup,
+)
+
+#: UTF-8 bytes of text in one shard.
+SHARD_BYTES = 64 << 20
+#: Shares of the words of a training mix; what is not named here shares the rest.
+SOURCE_SHARES = {"src0": 0.05}
+LANGUAGE_SHARES = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
+TOPIC_SHARES = {"table": 0.03, "correspondence": 0.02}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +76,30 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence statements of every document."""
     found = license_scan.scan_licenses(_table(spark, data_dir, "documents"), "doc_id", "text")
     return found.select(F.col("id").alias("doc_id"), "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word", F.col("phrase_labels").alias("base_labels"), "labels", "score")
+
+
+def topic(text: Column) -> Column:
+    """A coarse topic from the form of a text: tables, correspondence with addresses, or other prose."""
+    return F.when(text.contains(" | "), "table").when(text.contains("@"), "correspondence").otherwise("prose")
+
+
+def training_mix(docs: DataFrame) -> DataFrame:
+    """Documents with the probability, and the draw, of the training mix."""
+    targets = {"source": (F.col("source"), SOURCE_SHARES), "language": (F.col("lang"), LANGUAGE_SHARES), "topic": (topic(F.col("text")), TOPIC_SHARES)}
+    return mixing.mixing_probabilities(docs, "text", targets)
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its chance to enter the training mix, and whether it does."""
+    return training_mix(_table(spark, data_dir, "documents")).select("doc_id", "source", "lang", topic(F.col("text")).alias("topic"), "n_words", "probability", "kept")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard of every document, each of at most 64 MiB of text."""
+    return sharding.assign_shards(_table(spark, data_dir, "documents"), "doc_id", "text", SHARD_BYTES).select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "shard")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label: cosine of 0.93 or more."""
+    found = embedding_duplicates.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label", 0.93)
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
