@@ -21,8 +21,8 @@ from vigil.llm.words import joined, pieces
 from vigil.session import materialize
 
 #: Text bytes of one block, and of the text whose keys one shard holds.
-BLOCK_BYTES = 12 << 20
-SHARD_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
+SHARD_BYTES = 8 << 20
 
 BLOCK = "chunk string, ids array<bigint>, flags array<boolean>, starts array<bigint>, size bigint, text binary"
 QUESTION = "kind int, shard int, chunk string, keys binary, notes binary"
