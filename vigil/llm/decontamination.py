@@ -1,9 +1,9 @@
 """Passages of benchmark items in texts.
 
 Every item is compared with all windows of its own number of words. Windows and items have
-64-bit SimHash fingerprints of their five-word shingles. An index of four 16-bit blocks finds
-each item within the radius of a window: two fingerprints that differ in at most r bits differ
-in at most r / 4 bits in one of the blocks. The items found are then compared exactly, by
+64-bit SimHash fingerprints of their five-word shingles. An index of the values of four 16-bit
+blocks finds each item within the radius of a window: two fingerprints that differ in at most r
+bits differ in at most r / 4 bits in one of the blocks. The items found are then compared exactly, by
 shingles weighted with their number. Windows that share too few shingles with the benchmark to
 reach the similarity with any item are left out before fingerprints are made.
 """
@@ -11,7 +11,6 @@ reach the similarity with any item are left out before fingerprints are made.
 from __future__ import annotations
 
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -46,23 +45,25 @@ class Benchmark:
         self.counts = [Counter(s.tolist()) for s in shingles]
         self.known = {k: np.unique(np.concatenate([s for s, n in zip(shingles, self.lengths.tolist()) if self.width[n] == k])) for k in set(self.width.values())}
         self.prints = np.concatenate([np.zeros(0, np.uint64), *(_simhash(s[None]) for s in shingles)])
-        near = [sum(1 << b for b in bits) for n in range(radius // 4 + 1) for bits in combinations(range(16), n)]
-        self.near = np.array(near, np.uint16)
-        self.index = []
-        for block in range(4):
-            part = (self.prints >> np.uint64(16 * block)).astype(np.uint16)
-            order = np.argsort(part, kind="stable")
-            self.index.append((order, np.searchsorted(part[order], np.arange(65537))))
-
-    def within_radius(self, prints: np.ndarray) -> set[tuple[int, int]]:
-        """(window, item) for all pairs of fingerprints that differ in at most ``radius`` bits."""
+        self.index = {}
+        for length in self.width:
+            own = np.flatnonzero(self.lengths == length)
+            for block in range(4):
+                values, at = np.unique(self._block(self.prints[own], block), return_inverse=True)
+                self.index[length, block] = values, own[np.argsort(at, kind="stable")], np.append(0, np.cumsum(np.bincount(at)))
+
+    @staticmethod
+    def _block(prints: np.ndarray, block: int) -> np.ndarray:
+        return (prints >> np.uint64(16 * block)).astype(np.uint16)
+
+    def within_radius(self, prints: np.ndarray, length: int) -> set[tuple[int, int]]:
+        """(window, item) for all items of ``length`` words that differ from a window in at most ``radius`` bits."""
         found = set()
-        for block, (order, first) in enumerate(self.index):
-            keys = (prints >> np.uint64(16 * block)).astype(np.uint16)[:, None] ^ self.near
-            low, n = first[keys], first[keys.astype(np.int64) + 1] - first[keys]
-            window, column = np.nonzero(n)
-            low, n = low[window, column], n[window, column]
-            item = order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        for block in range(4):
+            values, items, first = self.index[length, block]
+            window, value = np.nonzero(np.bitwise_count(self._block(prints, block)[:, None] ^ values) <= self.radius // 4)
+            low, n = first[value], first[value + 1] - first[value]
+            item = items[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
             window = np.repeat(window, n)
             close = np.bitwise_count(prints[window] ^ self.prints[item]) <= self.radius
             found.update(zip(window[close].tolist(), item[close].tolist()))
@@ -100,9 +101,7 @@ class Benchmark:
 
     def _verify(self, shingles: np.ndarray, at: np.ndarray, text: np.ndarray, bounds: np.ndarray, n: int, length: int, best: list) -> None:
         windows = shingles[at[:, None] + np.arange(n)]
-        for w, item in self.within_radius(_simhash(windows)):
-            if self.lengths[item] != length:
-                continue
+        for w, item in self.within_radius(_simhash(windows), length):
             own = Counter(windows[w].tolist())
             both = sum((own & self.counts[item]).values())
             similarity = both / (2 * n - both)

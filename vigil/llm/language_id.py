@@ -147,13 +147,16 @@ def text_probabilities(net: Network, texts: pa.Array, together: int = 1024) -> n
 def labelled_sample(docs: DataFrame, text_column: str, language_column: str, per_language: int, characters: int) -> DataFrame:
     """Up to ``per_language`` stretches of text for each language: (language, sample).
 
-    Rows are drawn by a hash, and each gives ``characters`` characters from a place that
+    The languages become the network's outputs, so their counts may reach the driver. Rows are
+    drawn by a hash before anything is shuffled, and each gives ``characters`` characters from a place that
     depends on the hash too.
     """
     rows = docs.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).filter("language is not null and text is not null")
-    known = rows.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
-    draw = F.xxhash64("text", F.monotonically_increasing_id())
-    rows = rows.withColumn("draw", draw).join(known, "language").filter(F.pmod("draw", F.lit(1 << 30)) < F.lit(2.0 * per_language * (1 << 30)) / F.col("rows"))
+    known = {r.language: r["count"] for r in rows.groupBy("language").count().collect()}
+    if not known:
+        return rows.select("language", F.col("text").alias("sample"))
+    share = F.create_map(*[F.lit(x) for k, n in known.items() for x in (k, min(1.0, 2.0 * per_language / n))])
+    rows = rows.withColumn("draw", F.xxhash64("text", F.monotonically_increasing_id())).filter(F.pmod("draw", F.lit(1 << 30)) < share[F.col("language")] * (1 << 30))
     sample = F.substring("text", (F.pmod(F.shiftright("draw", 30), F.greatest(F.length("text") - characters, F.lit(1)).cast("bigint")) + 1).cast("int"), F.lit(characters))
     rows = rows.select("language", "draw", sample.alias("sample"))
     order = F.row_number().over(Window.partitionBy("language").orderBy("draw", "sample"))
