@@ -55,7 +55,7 @@ def test_results_do_not_depend_on_partitioning_or_join_plan(spark, data):
     df = spark.createDataFrame(data, SCHEMA)
     base = as_multiset(validate(df.repartition(1), "s", "id", CTX, mapping=MAPPING))
     shuffled = as_multiset(validate(df.repartition(5), "s", "id", CTX, mapping=MAPPING, tuning=Tuning(broadcast_rows=0)))
-    hot_split = as_multiset(validate(df.repartition(3), "s", "id", CTX, mapping=MAPPING, tuning=Tuning(broadcast_rows=1, hot_rows=2)))
+    hot_split = as_multiset(validate(df.repartition(3), "s", "id", CTX, mapping=MAPPING, tuning=Tuning(broadcast_rows=1)))
     assert base == shuffled == hot_split
 
 

@@ -41,18 +41,22 @@ def is_numeric(dtype: T.DataType) -> bool:
 
 
 def date_format_regex(fmt: str) -> str:
-    """Anchored regex for the exact shape of a datetime pattern such as ``dd/MM/yyyy``.
+    """Anchored regex for the shape of a datetime pattern such as ``dd/MM/yyyy``.
 
     ``try_to_date`` alone accepts some loose shapes; the regex pins the digit count of every
-    field so that ``1/1/2023`` or ``2023-01-01`` fail a ``dd/MM/yyyy`` rule.
+    number, so that ``1/1/2023`` or ``2023-01-01`` fail a ``dd/MM/yyyy`` rule. A single letter
+    stands for one or two digits, three or more for the name of a month or day, and quoted
+    text for itself.
     """
     out = []
-    for run in re.finditer(r"([A-Za-z])\1*|.", fmt):
-        token = run.group(0)
-        if token[0].isalpha():
-            out.append("[0-9]{%d}" % len(token))
+    for literal, letter, other in re.findall(r"'([^']*)'|(([A-Za-z])\3*|.)", fmt):
+        token = letter or literal
+        if not letter or not token[0].isalpha():
+            out.append(re.escape(token or "'"))
+        elif token[0] in "Ea" or token[0] in "ML" and len(token) > 2:
+            out.append(r"[\p{L}.]+")
         else:
-            out.append(re.escape(token))
+            out.append("[0-9]{1,2}" if len(token) == 1 else "[0-9]{%d}" % len(token))
     return "^" + "".join(out) + r"\z"
 
 
@@ -103,21 +107,6 @@ def number_test(column: str | Column, dtype: T.DataType, test) -> Column:
     raise TypeError(f"column of type {dtype.simpleString()} holds no number")
 
 
-def number_is_malformed(column: str | Column, dtype: T.DataType) -> Column:
-    """True for a non-NULL value that cannot be read as a number (bad text, or NaN)."""
-    c = col_of(column)
-    if is_text(dtype):
-        return c.isNotNull() & ~F.trim(c).rlike(NUMBER_TEXT)
-    if is_floating(dtype):
-        return F.isnan(c)
-    return F.lit(False)
-
-
-def date_is_malformed(column: str | Column, dtype: T.DataType, fmt: str = DEFAULT_DATE_FORMAT) -> Column:
-    c = col_of(column)
-    return c.isNotNull() & parsed_date(c, dtype, fmt).isNull()
-
-
 def double_text(column: str | Column) -> Column:
     """A double as plain text with at least one decimal: ``-3.5``, ``0.0``, ``120.0``, ``NaN``.
 

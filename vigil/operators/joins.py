@@ -4,8 +4,7 @@ Three joins carry the quality rules: a value against the list of duplicated valu
 (uniqueness), a value against a lookup table (allowed values), and a record against the list
 of failing identifiers (quarantine). Each right side is counted before it is broadcast, and
 only broadcast when the count is within :class:`vigil.session.Tuning`; otherwise the join
-shuffles and adaptive execution may still re-plan it. Values held by a very large share of
-rows are matched through a small broadcast list so that no single task receives them all.
+shuffles, and adaptive execution splits the partitions that very common values swell.
 """
 
 from __future__ import annotations
@@ -13,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.values import value_text
 from vigil.session import DEFAULT_TUNING, Tuning, materialize
 
 
 def checked_broadcast(side: DataFrame, rows: int, tuning: Tuning = DEFAULT_TUNING) -> DataFrame:
-    """Hint a broadcast only for a side already counted at or below the limit."""
-    return F.broadcast(side) if rows <= tuning.broadcast_rows else side
+    """Hint a broadcast only for a side within the limits of rows, already counted, and bytes."""
+    if rows > tuning.broadcast_rows:
+        return side
+    size = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(side) if int(str(size)) <= tuning.broadcast_bytes else side
 
 
 def flag_duplicates(df: DataFrame, column: str, flag: str, tuning: Tuning = DEFAULT_TUNING) -> DataFrame:
@@ -26,9 +29,8 @@ def flag_duplicates(df: DataFrame, column: str, flag: str, tuning: Tuning = DEFA
 
     Plan: count rows per value (partial aggregation combines a hot value map-side), keep the
     values seen more than once and write them to shared storage. If that list is small it is
-    broadcast and the table is never shuffled. Otherwise values with at least ``hot_rows`` rows
-    (at most total_rows / hot_rows of them) are broadcast and their rows skip the shuffle; the
-    remaining rows are joined to the remaining values by a shuffle in which no value is hot.
+    broadcast and the table is never shuffled. Otherwise both sides are shuffled to a left
+    join, in which adaptive execution splits the partitions that common values swell.
     """
     v = F.col(column)
     counts = (
@@ -49,20 +51,7 @@ def flag_duplicates(df: DataFrame, column: str, flag: str, tuning: Tuning = DEFA
             "__dup_value", "__dup_mark"
         )
 
-    if n <= tuning.broadcast_rows:
-        return attach(df, F.broadcast(marks))
-    hot = dups.where(F.col("__dup_rows") >= tuning.hot_rows).select("__dup_value")
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > tuning.broadcast_rows:
-        return attach(df, marks)
-    hot_marks = F.broadcast(hot.select(F.col("__dup_value").alias("__hot_value"), F.lit(True).alias("__hot")))
-    tagged = df.join(hot_marks, df[column] == hot_marks["__hot_value"], "left").drop("__hot_value")
-    hot_rows = tagged.where(F.col("__hot").isNotNull()).drop("__hot").withColumn(flag, F.lit(True))
-    cold_marks = dups.where(F.col("__dup_rows") < tuning.hot_rows).select(
-        "__dup_value", F.lit(True).alias("__dup_mark")
-    )
-    cold_rows = attach(tagged.where(F.col("__hot").isNull()).drop("__hot"), cold_marks)
-    return hot_rows.unionByName(cold_rows)
+    return attach(df, checked_broadcast(marks, n, tuning))
 
 
 def lookup_keys(lookup: DataFrame, key: str) -> DataFrame:
@@ -81,21 +70,16 @@ def flag_missing(
 ) -> DataFrame:
     """Add boolean ``flag``: the non-NULL value is equal to no key of the lookup.
 
-    An EXISTS subquery per row, which Spark plans as an existence join: broadcast when
-    ``key_rows`` (the counted keys, repeats included) is within the limit, otherwise a sort-
-    merge existence join. Streaming frames use a left join with the de-duplicated keys.
+    A left join with the distinct keys: broadcast when ``key_rows`` (the counted keys, repeats
+    included) is within the limits, otherwise shuffled. Adaptive execution splits a common
+    value's rows in a left join, which it does not do in an existence join.
     """
     value = df[column] if isinstance(column, str) else column
-    if df.isStreaming:
-        marks = keys.distinct().select("__lookup_key", F.lit(True).alias("__lookup_hit"))
-        joined = df.join(checked_broadcast(marks, key_rows, tuning), value == marks["__lookup_key"], "left")
-        return joined.withColumn(flag, value.isNotNull() & F.col("__lookup_hit").isNull()).drop(
-            "__lookup_key", "__lookup_hit"
-        )
-    side = checked_broadcast(keys, key_rows, tuning)
-    probed = df.select("*", (F.col(column) if isinstance(column, str) else column).alias("__probe"))
-    hit = side.where(F.col("__lookup_key") == F.col("__probe").outer()).exists()
-    return probed.select("*", (F.col("__probe").isNotNull() & ~hit).alias(flag)).drop("__probe")
+    marks = keys.distinct().select("__lookup_key", F.lit(True).alias("__lookup_hit"))
+    if not df.isStreaming and key_rows > tuning.broadcast_rows:
+        marks = materialize(marks, "lookup-keys")
+    joined = df.join(checked_broadcast(marks, key_rows, tuning), value == marks["__lookup_key"], "left")
+    return joined.withColumn(flag, value.isNotNull() & F.col("__lookup_hit").isNull()).drop("__lookup_key", "__lookup_hit")
 
 
 def drop_failing_records(
@@ -123,11 +107,10 @@ def drop_failing_records(
         counts = (row["nulls"] > 0, row["ids"])
     has_null, n = counts
     ids = bad_ids.where(F.col("__bad_id").isNotNull())
-    key = F.col(record_id).cast("string")
     present = df.where(F.col(record_id).isNotNull())
     if n > 0:
         ids = checked_broadcast(ids, n, tuning)
-        present = present.join(ids, present[record_id].cast("string") == ids["__bad_id"], "left_anti")
+        present = present.join(ids, value_text(record_id, df.schema[record_id].dataType) == ids["__bad_id"], "left_anti")
     if has_null:
         return present
-    return present.unionByName(df.where(key.isNull()))
+    return present.unionByName(df.where(F.col(record_id).isNull()))

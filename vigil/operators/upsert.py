@@ -129,7 +129,7 @@ class VersionedTable:
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         }
         self.spark.createDataFrame([entry], _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_commits/{version:06d}"
+            f"{self.root}/_commits/{version:06d}-{uuid.uuid4().hex[:8]}"
         )
         return entry
 
@@ -180,7 +180,10 @@ def incremental_merge(
     if until is not None:
         batch = batch.where(F.col(arrival) <= F.lit(str(until)).cast(source.schema[arrival].dataType))
     batch = materialize(batch, "increment")
-    newest = batch.agg(F.max(arrival).alias("m")).first()["m"]
+    latest = F.max(arrival)
+    if isinstance(source.schema[arrival].dataType, T.TimestampType):
+        latest = F.date_format(latest, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")  # with its offset, so any session reads the same instant
+    newest = batch.agg(latest.cast("string").alias("m")).first()["m"]
     if newest is None:
         current = table.read()
         return current if current is not None else batch

@@ -20,7 +20,7 @@ from vigil.operators.checks import LookupTables, checks_from_mapping, custom, fl
 from vigil.operators.dead_letter import dead_letter, violations_from_flags
 from vigil.operators.quarantine import quarantine
 from vigil.plans import customer_revenue as cr
-from vigil.session import RunContext, Workspace, materialize, spread
+from vigil.session import RunContext, Workspace, materialize
 from vigil.sources.files import read_table
 
 SOURCE_NAME = "feed"
@@ -52,7 +52,6 @@ MALFORMED_DETAILS = "message value is not a JSON object with an integer txn_id"
 def parse_messages(records: DataFrame) -> DataFrame:
     """Topic records with the value parsed: partition, offset, a ``__malformed`` flag, the
     raw value text and the message fields (NULL when absent)."""
-    records = spread(records)
     text = F.col("value").cast("string")
     with_corrupt = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("__corrupt", T.StringType())])
     parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__corrupt"})
@@ -67,6 +66,7 @@ def parse_messages(records: DataFrame) -> DataFrame:
     malformed = (
         F.col("__value").isNull()
         | ~F.coalesce(F.col("__is_object"), F.lit(False))
+        | ~F.coalesce(F.size(F.from_json(F.concat(F.lit("["), F.col("__value"), F.lit("]")), "array<string>")) == 1, F.lit(False))
         | F.col("m.__corrupt").isNotNull()
         | F.col("m.txn_id").isNull()
     )

@@ -23,7 +23,6 @@ from functools import reduce
 from vigil.operators.checks import LookupTables, checks_from_mapping, flag_failures
 from vigil.operators.dead_letter import validate
 from vigil.plans import customer_revenue as cr
-from vigil.session import spread
 
 LATE_AFTER_DAYS = 30
 
@@ -87,7 +86,7 @@ def quality_by_file(txn: DataFrame, ctx, lookups) -> DataFrame:
     """Rows and failing rows (any rule of the transaction mapping) per landed file."""
     checks = checks_from_mapping(cr.TRANSACTIONS_MAPPING)
     columns = list(dict.fromkeys(["source_file"] + [c.source_column for c in checks]))
-    flagged, conditions = flag_failures(spread(txn.select(*columns)), checks, ctx, lookups)
+    flagged, conditions = flag_failures(txn.select(*columns), checks, ctx, lookups)
     failed = reduce(lambda a, b: a | b, conditions)
     return flagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),

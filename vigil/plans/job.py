@@ -33,7 +33,6 @@ from vigil.operators import checks as C
 from vigil.operators.checks import LookupTables, checks_from_mapping, require_lookups
 from vigil.operators.dead_letter import dead_letter, validate
 from vigil.operators.quarantine import quarantine_sources
-from vigil.operators.rules import lookups_used
 from vigil.plans.steps import register_views, run_steps
 from vigil.session import DEFAULT_TUNING, RunContext, Tuning, materialize
 from vigil.sources.connectors import VOLATILE_TYPES, check_config, read_source, write_sink
@@ -73,9 +72,11 @@ def source_checks(cfg: Mapping) -> list[C.Check]:
 
 
 def write_dead_letter(dl: DataFrame, target) -> DataFrame:
-    """Overwrite the dead-letter dataset and return what was written, read back."""
+    """Overwrite the dead-letter dataset, always Parquet, and return what was written, read back."""
     path = target["path"] if isinstance(target, Mapping) else str(target)
     fmt = target.get("format", "parquet") if isinstance(target, Mapping) else "parquet"
+    if fmt != "parquet":
+        raise ValueError(f"the dead letter is written as parquet, not {fmt!r}")
     dl.write.mode("overwrite").format(fmt).save(path)
     return dl.sparkSession.read.format(fmt).load(path)
 
@@ -147,11 +148,7 @@ def run_job(spark: SparkSession, config: Mapping, tuning: Tuning = DEFAULT_TUNIN
         result = run_steps(spark, clean, config["steps"], dl)
     else:
         register_views(clean, dl)
+        result = clean[list(clean)[-1]] if clean else None
     written = write_sinks(result, sink_cfgs) if (sink_cfgs and result is not None) else []
     dl_path = dl_target.get("path") if isinstance(dl_target, Mapping) else dl_target
     return JobResult(result, dl, clean, sources, ctx, dl_path, written)
-
-
-def needed_lookups(mapping_by_source: Mapping[str, object]) -> set[str]:
-    """Lookup tables the mapped semantic types of all sources need."""
-    return lookups_used(t for m in mapping_by_source.values() for _, t in C.mapping_pairs(m))

@@ -14,7 +14,6 @@ from vigil.functions import values as V
 from vigil.operators import profile
 from vigil.operators.dead_letter import dead_letter, validate
 from vigil.plans import customer_revenue as cr
-from vigil.session import spread
 
 IDENTIFIERS = {cr.TRANSACTIONS: "txn_id", cr.MEMBERS: "customer_id"}
 
@@ -50,7 +49,6 @@ def amount_quantiles(txn: DataFrame, date_format: str = "dd/MM/yyyy", accuracy:
     ``percentile_approx`` keeps a mergeable sketch per month on every partition, so the
     shuffle carries sketches, not amounts; its rank error is at most n / ``accuracy``.
     """
-    txn = spread(txn)
     types = txn.schema
     day = V.parsed_date("transaction_date", types["transaction_date"].dataType, date_format)
     value = V.parsed_number("order_amount", types["order_amount"].dataType).cast("double")

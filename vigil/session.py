@@ -64,13 +64,12 @@ def _to_datetime(value) -> _dt.datetime:
 class Tuning:
     """Size limits behind the plan choices.
 
-    ``broadcast_rows``: a join side is broadcast only after it was counted at or below this
-    many rows. ``hot_rows``: a value held by at least this many rows is a hot key; its rows
-    are kept out of the shuffle and matched against a broadcast list instead.
+    A join side is broadcast only if it was counted at or below ``broadcast_rows`` rows and
+    Spark's own estimate of its size is at or below ``broadcast_bytes``.
     """
 
     broadcast_rows: int = 1_000_000
-    hot_rows: int = 1_000_000
+    broadcast_bytes: int = 64 << 20
 
 
 DEFAULT_TUNING = Tuning()
@@ -112,18 +111,6 @@ class Workspace:
         return f"{self.root}/{self._seq[0]:03d}-{name}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame with fewer partitions than the cluster has cores over all of them.
-
-    Large inputs already arrive in many splits and pass through unchanged; a small table
-    stored as one file would otherwise run all its per-row rule work in a single task.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and return the written table.
 

@@ -33,6 +33,7 @@ class KafkaTopic:
     offset: str = "earliest"
     max_offsets_per_trigger: int | None = None
     min_partitions: int | None = None
+    extra: tuple = ()
 
     def read_options(self) -> dict[str, str]:
         out = {
@@ -46,10 +47,12 @@ class KafkaTopic:
         if self.min_partitions:
             # Splits large topic partitions (a hot key's partition) over several tasks.
             out["minPartitions"] = str(self.min_partitions)
-        return out
+        return out | dict(self.extra)
 
     def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.topic}
+        """Options for a write; of the extra ones, those of the Kafka client, such as its security."""
+        client = {k: v for k, v in self.extra if k.startswith("kafka.")}
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.topic, **client}
 
     @staticmethod
     def from_config(config: dict) -> "KafkaTopic":
@@ -59,6 +62,7 @@ class KafkaTopic:
             config.get("offset", config.get("starting_offsets", "earliest")),
             config.get("max_offsets_per_trigger"),
             config.get("min_partitions"),
+            tuple(sorted((config.get("options") or {}).items())),
         )
 
 

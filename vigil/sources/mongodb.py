@@ -16,6 +16,7 @@ class MongoCollection:
     uri: str = field(repr=False)
     database: str
     collection: str | None = None
+    extra: tuple = ()
 
     @property
     def collection_name(self) -> str:
@@ -26,11 +27,12 @@ class MongoCollection:
             "connection.uri": self.uri,
             "database": self.database,
             "collection": self.collection_name,
+            **dict(self.extra),
         }
 
     @staticmethod
     def from_config(config: dict) -> "MongoCollection":
-        return MongoCollection(config["uri"], config["database"], config.get("collection"))
+        return MongoCollection(config["uri"], config["database"], config.get("collection"), tuple(sorted((config.get("options") or {}).items())))
 
 
 def read_mongodb(spark: SparkSession, collection: MongoCollection, schema=None) -> DataFrame:
