@@ -116,7 +116,8 @@ def _leaks_of(benchmark: Benchmark):
         column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
         return pd.Series([x for part in pieces(column, 2 << 20) for x in benchmark.leaks(part.column("text"))], dtype=object)
 
-    return leaks
+    # Not deterministic for the planner, so that a filter on the result does not run it twice.
+    return leaks.asNondeterministic()
 
 
 def with_leaks(docs: DataFrame, text_column: str, items: DataFrame, item_id: str, item_text: str, name: str = "leaks", shingle: int = 5, similarity: float = 0.8, radius: int = 19) -> DataFrame:

@@ -186,5 +186,6 @@ def detect_languages(docs: DataFrame, text_column: str, labelled: DataFrame, lan
             p = np.concatenate(found) if found else np.zeros((0, len(names)))
             yield pd.DataFrame({"language": np.array(names, object)[p.argmax(1)], "language_score": np.clip(p.max(1), 0, 1)})
 
-    found = F.when(letters, detect(F.col(text_column)))
+    # Not deterministic for the planner, so that a filter on the result does not run it twice.
+    found = F.when(letters, detect.asNondeterministic()(F.col(text_column)))
     return docs.withColumn("_found", found).withColumns({"language": F.coalesce("_found.language", F.lit(UNKNOWN)), "language_score": F.coalesce("_found.language_score", F.lit(0.0))}).drop("_found")
