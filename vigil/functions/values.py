@@ -21,6 +21,10 @@ NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Exact decimal used to compare numbers read from text; wide enough for money and counts.
 _EXACT = T.DecimalType(38, 18)
 
+# Money in results, and amounts before they are summed: rounding comes after the sum.
+MONEY = T.DecimalType(38, 2)
+_AMOUNT = T.DecimalType(38, 10)
+
 DEFAULT_DATE_FORMAT = "dd/MM/yyyy"
 
 
@@ -90,6 +94,11 @@ def parsed_number(column: str | Column, dtype: T.DataType) -> Column:
     raise TypeError(f"column of type {dtype.simpleString()} holds no number")
 
 
+def exact_amount(column: str | Column) -> Column:
+    """A clean amount, already validated as a number, to be summed and then cast to ``MONEY``."""
+    return F.trim(col_of(column)).cast(_AMOUNT)
+
+
 def number_test(column: str | Column, dtype: T.DataType, test) -> Column:
     """Apply ``test`` (a function of a numeric Column) to the value read as a number.
 

@@ -130,6 +130,36 @@ def validate(
     return violations_from_flags(flagged, conditions, all_checks, source_name, record_id, ctx, tuple(carry))
 
 
+def violations_from_query(
+    failing: DataFrame,
+    field: str,
+    check_type: str,
+    details: str,
+    source_name: str,
+    record_id: str,
+    ctx: RunContext,
+) -> DataFrame:
+    """Dead-letter rows from the result of a check written as a whole query.
+
+    ``failing`` has a row for each violation, with at least the columns ``record_id`` and ``field``.
+    """
+    missing = [c for c in (record_id, field) if c not in failing.columns]
+    if missing:
+        raise ValueError(f"the check on {field!r} of {source_name} does not return {', '.join(missing)}")
+    text = {c: V.value_text(F.col(c), failing.schema[c].dataType) for c in (record_id, field)}
+    return failing.select(
+        F.lit(ctx.run_id).alias("run_id"),
+        F.lit(check_type).alias("check_type"),
+        F.lit(details).alias("details"),
+        F.lit(source_name).alias("source_name"),
+        F.lit(field).alias("field_name"),
+        text[field].alias("field_value"),
+        F.lit(record_id).alias("record_identifier_name"),
+        text[record_id].alias("record_identifier_value"),
+        ctx.run_time_col().alias("run_time"),
+    )
+
+
 def dead_letter(*frames: DataFrame) -> DataFrame:
     """UNION ALL of violation frames, in the fixed dead-letter schema."""
     frames = [f.select(*DEAD_LETTER_COLUMNS) for f in frames if f is not None]

@@ -7,6 +7,8 @@ the clean views, ``DeadLetterTable`` and the functions, and one Parquet sink.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.functions.udfs import CUSTOM_LENGTH, CUSTOM_UPPER
@@ -42,9 +44,7 @@ QUALITY_STEPS = [
 
 
 def retail_config(data_dir: str, workspace: Workspace) -> dict:
-    def table(name: str) -> dict:
-        return {"type": "parquet", "path": f"{data_dir.rstrip('/')}/{name}.parquet"}
-
+    table = partial(cr.table_entry, data_dir)
     return {
         "data_sources": {
             "transactions": {**table("txn_records"), "record_id": "txn_id", "mapping": cr.TRANSACTIONS_MAPPING},

@@ -13,6 +13,7 @@ run one part of this job; outputs go to a fresh folder under the checkpoint root
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,7 +62,7 @@ RUN_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
 REVENUE_STEPS = [
     {
         "name": "customer_amounts",
-        "sql": "SELECT customer_id, SUM(CAST(trim(order_amount) AS DECIMAL(38, 2))) AS amount "
+        "sql": "SELECT customer_id, SUM(CAST(trim(order_amount) AS DECIMAL(38, 10))) AS amount "
                "FROM transactions WHERE customer_id IS NOT NULL GROUP BY customer_id",
     },
     {
@@ -138,12 +139,15 @@ def checked_run(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame, di
     return sources, dl, clean
 
 
+def table_entry(data_dir: str, name: str) -> dict:
+    """The source entry of a table in ``data_dir``."""
+    return {"type": "parquet", "path": f"{data_dir.rstrip('/')}/{name}.parquet"}
+
+
 def job_config(data_dir: str, workspace: Workspace, sinks: dict | None = None) -> dict:
     """The job as a config: Parquet sources, the lookups, both functions, the steps, one
     Parquet sink and a dead-letter path, all under ``workspace``."""
-    def table(name: str) -> dict:
-        return {"type": "parquet", "path": f"{data_dir.rstrip('/')}/{name}.parquet"}
-
+    table = partial(table_entry, data_dir)
     return {
         "data_sources": {
             TRANSACTIONS: {**table("txn_records"), "record_id": "txn_id", "mapping": TRANSACTIONS_MAPPING},

@@ -105,9 +105,27 @@ def feed_violations_by_day(parsed: DataFrame, ctx: RunContext, lookups) -> DataF
     return _violations_one_pass(frame, ctx, lookups, ("event_day",))
 
 
+def well_formed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("__malformed")).select("partition", "offset", *MESSAGE_FIELDS)
+
+
 def clean_messages(parsed: DataFrame, dl: DataFrame) -> DataFrame:
-    good = parsed.where(~F.col("__malformed")).select("partition", "offset", *MESSAGE_FIELDS)
-    return quarantine(good, dl, SOURCE_NAME, RECORD_ID)
+    return quarantine(well_formed(parsed), dl, SOURCE_NAME, RECORD_ID)
+
+
+def last_messages(clean: DataFrame, *fields: str) -> DataFrame:
+    """``fields`` of the last message of each transaction: the greatest offset, then partition."""
+    newest = F.max_by(F.struct(*fields), F.struct("offset", "partition"))
+    return clean.groupBy(RECORD_ID).agg(newest.alias("m")).select(RECORD_ID, "m.*")
+
+
+def revenue_per_day(clean: DataFrame, ctx: RunContext) -> DataFrame:
+    """Transactions and their amount per transaction day and currency, each transaction once."""
+    once = last_messages(clean, "transaction_date", "currency_code", "order_amount")
+    return (
+        once.groupBy(V.parsed_date("transaction_date", T.StringType(), ctx.date_format).alias("event_day"), "currency_code")
+        .agg(F.count(F.lit(1)).alias("transactions"), F.sum(V.exact_amount("order_amount")).cast(V.MONEY).alias("amount"))
+    )
 
 
 def feed_lookups(spark: SparkSession, data_dir: str) -> LookupTables:

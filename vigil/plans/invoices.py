@@ -8,7 +8,7 @@ functions over each document's lines, so the documents are never exploded for th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,8 +71,12 @@ def invoice_violations(invoices: DataFrame, ctx: RunContext, lookups) -> DataFra
     )
 
 
+def net_amount() -> Column:
+    """Quantity times unit price over all lines of a document; 0 without lines."""
+    return F.coalesce(F.aggregate("lines", F.lit(0.0), lambda acc, x: acc + x["quantity"] * x["unit_price"]), F.lit(0.0))
+
+
 def totals_per_currency(clean: DataFrame) -> DataFrame:
-    line_net = F.aggregate("lines", F.lit(0.0), lambda acc, x: acc + x["quantity"] * x["unit_price"])
     line_gross = F.aggregate(
         "lines", F.lit(0.0),
         lambda acc, x: acc + x["quantity"] * x["unit_price"] * (F.lit(1.0) + F.col("tax_rate") / 100.0),
@@ -80,7 +84,7 @@ def totals_per_currency(clean: DataFrame) -> DataFrame:
     per_doc = clean.select(
         "currency_code",
         F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce(line_net, F.lit(0.0)).alias("net"),
+        net_amount().alias("net"),
         F.coalesce(line_gross, F.lit(0.0)).alias("gross"),
     ).withColumn("n_lines", F.greatest(F.col("n_lines"), F.lit(0)))
     return per_doc.groupBy("currency_code").agg(

@@ -5,7 +5,8 @@ A job is a plain dict::
     {
       "data_sources": {alias: {"type": ..., <connector keys>,
                                "record_id": column, "mapping": {column: semantic type},
-                               "checks": [custom checks], "date_formats": {column: pattern}}},
+                               "checks": [custom checks], "remove_checks": [(field, check type)],
+                               "date_formats": {column: pattern}}},
       "lookups": {name: <source entry> or DataFrame},
       "custom_functions": [{"name", "function", "return_type", "params"?}],
       "steps": [{"name", "sql"}, ...],
@@ -14,6 +15,10 @@ A job is a plain dict::
       "as_of": "2024-12-31", "run_id": ..., "run_time": ...,
     }
 
+A custom check has ``field``, ``check_type``, ``details`` and either ``predicate``, Spark SQL
+that is true for failing rows, or ``query``, a whole SELECT over the sources by their aliases
+that returns the record identifier and the field of every violation.
+
 Plan shape: each checked source is scanned once for all its row-local rules; uniqueness and
 lookup rules add one aggregation or join each. The dead letter is written once, before any
 sink, and the quarantine reads the failing identifiers back from what was written, so no
@@ -31,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigil.functions.udfs import register_functions
 from vigil.operators import checks as C
 from vigil.operators.checks import LookupTables, checks_from_mapping, require_lookups
-from vigil.operators.dead_letter import dead_letter, validate
+from vigil.operators.dead_letter import dead_letter, validate, violations_from_query
 from vigil.operators.quarantine import quarantine_sources
 from vigil.plans.steps import register_views, run_steps
 from vigil.session import DEFAULT_TUNING, RunContext, Tuning, materialize
@@ -56,7 +61,7 @@ def custom_checks(entries) -> list[C.Check]:
     for e in entries or []:
         if isinstance(e, C.Check):
             out.append(e)
-        else:
+        elif "query" not in e:
             out.append(C.custom(e["field"], e.get("check_type", "Validity"), e["predicate"],
                                 e.get("details"), e.get("value_column")))
     return out
@@ -71,6 +76,11 @@ def source_checks(cfg: Mapping) -> list[C.Check]:
     return kept + custom_checks(cfg.get("checks"))
 
 
+def query_checks(cfg: Mapping) -> list[Mapping]:
+    """The checks of one source that are written as a whole query."""
+    return [e for e in cfg.get("checks") or [] if isinstance(e, Mapping) and "query" in e]
+
+
 def write_dead_letter(dl: DataFrame, target) -> DataFrame:
     """Overwrite the dead-letter dataset, always Parquet, and return what was written, read back."""
     path = target["path"] if isinstance(target, Mapping) else str(target)
@@ -117,15 +127,17 @@ def run_job(spark: SparkSession, config: Mapping, tuning: Tuning = DEFAULT_TUNIN
         for name, cfg in lookup_cfgs.items()
     })
     plans = {alias: source_checks(cfg) for alias, cfg in source_cfgs.items()}
+    queries = {alias: query_checks(cfg) for alias, cfg in source_cfgs.items()}
+    checked = [alias for alias in source_cfgs if plans[alias] or queries[alias]]
     for alias, checks in plans.items():
         require_lookups(checks, lookups)
-        if checks and not source_cfgs[alias].get("record_id"):
+        if alias in checked and not source_cfgs[alias].get("record_id"):
             raise ValueError(f"source {alias!r} has checks but no record_id")
 
     sources: dict[str, DataFrame] = {}
     for alias, cfg in source_cfgs.items():
         df = read_source(spark, cfg)
-        if str(cfg.get("type", "")).lower() in VOLATILE_TYPES and plans[alias]:
+        if str(cfg.get("type", "")).lower() in VOLATILE_TYPES and (alias in checked or any(queries.values())):
             df = materialize(df, f"snapshot-{alias}")
         sources[alias] = df
 
@@ -134,14 +146,23 @@ def run_job(spark: SparkSession, config: Mapping, tuning: Tuning = DEFAULT_TUNIN
                  lookups=lookups, tuning=tuning)
         for alias, checks in plans.items() if checks
     ]
+    if any(queries.values()):
+        for alias, df in sources.items():
+            df.createOrReplaceTempView(alias)
+    frames += [
+        violations_from_query(spark.sql(e["query"]), e["field"], e.get("check_type", "Validity"),
+                              e.get("details") or f"{e['field']} fails a custom check", alias,
+                              source_cfgs[alias]["record_id"], ctx)
+        for alias, entries in queries.items() for e in entries
+    ]
     dl = None
     dl_target = config.get("dead_letter")
     if frames:
         dl = dead_letter(*frames)
         dl = write_dead_letter(dl, dl_target) if dl_target else materialize(dl, "dead-letter")
 
-    checked = {alias: (df, source_cfgs[alias]["record_id"]) for alias, df in sources.items() if plans[alias]}
-    cleaned = quarantine_sources(checked, dl, tuning) if dl is not None else {}
+    identified = {alias: (sources[alias], source_cfgs[alias]["record_id"]) for alias in checked}
+    cleaned = quarantine_sources(identified, dl, tuning) if dl is not None else {}
     clean = {alias: cleaned.get(alias, df) for alias, df in sources.items()}
     result = None
     if config.get("steps"):

@@ -17,8 +17,6 @@ from vigil.functions.udfs import CUSTOM_LENGTH, register_functions
 from vigil.operators.checks import checks_from_mapping, flag_failures
 from vigil.plans import customer_revenue as cr
 
-MONEY = "decimal(38,2)"
-
 
 def distinct_with_null(c: Column) -> Column:
     """Number of distinct values, NULL counted as one value."""
@@ -114,17 +112,12 @@ def quarantine_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def amount(c: str = "order_amount") -> Column:
-    """A clean order amount (validated as a number) as money."""
-    return F.trim(F.col(c)).cast(MONEY)
-
-
 def monthly_revenue(clean_txn: DataFrame, ctx) -> DataFrame:
     day = V.parsed_date("transaction_date", clean_txn.schema["transaction_date"].dataType, ctx.date_format)
     return (
-        clean_txn.select(F.date_format(day, "yyyy-MM").alias("month"), "currency_code", amount().alias("amount"))
+        clean_txn.select(F.date_format(day, "yyyy-MM").alias("month"), "currency_code", V.exact_amount("order_amount").alias("amount"))
         .groupBy("month", "currency_code")
-        .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast(MONEY).alias("amount"))
+        .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast(V.MONEY).alias("amount"))
     )
 
 
@@ -142,13 +135,13 @@ def revenue_by_tier(clean_txn: DataFrame, clean_members: DataFrame) -> DataFrame
     per_customer = (
         clean_txn.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(amount()).alias("amount"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(V.exact_amount("order_amount")).alias("amount"))
     )
     joined = per_customer.join(clean_members.select("customer_id", "membership_status"), "customer_id")
     return joined.groupBy("membership_status").agg(
         F.count_distinct("customer_id").cast("bigint").alias("customers"),
         F.sum("n").cast("bigint").alias("txn_count"),
-        F.sum("amount").cast(MONEY).alias("amount"),
+        F.sum("amount").cast(V.MONEY).alias("amount"),
     )
 
 

@@ -94,6 +94,16 @@ def clean_feed(spark: SparkSession, paths: FeedStreamPaths) -> DataFrame | None:
     return quarantine(clean, dl, feed.SOURCE_NAME, feed.RECORD_ID) if dl is not None else clean
 
 
+def feed_revenue(spark: SparkSession, ctx: RunContext, paths: FeedStreamPaths) -> DataFrame | None:
+    """Clean revenue per day and currency over all processed batches.
+
+    Each transaction counts once, by its last message, however late it came. One that was
+    counted is taken back once another of its messages fails a rule.
+    """
+    clean = clean_feed(spark, paths)
+    return None if clean is None else feed.revenue_per_day(clean, ctx)
+
+
 def violation_counts(records: DataFrame, ctx: RunContext, lookups) -> DataFrame:
     """Running counts of violations per event day, field and check type (a streaming frame)."""
     parsed = feed.parse_messages(records)
