@@ -1,7 +1,8 @@
 """Keyed merges that keep the latest version of each record, into a table of versions.
 
-``latest_versions`` picks one row per key as the maximum of a struct (ordering columns
-first, then the row's columns as text, NULL lowest, then the row itself). ``max`` is an
+``latest_versions`` counts the rows of each key first. Keys that occur once, most of them as
+a rule, are taken as they are. Of the others it picks one row per key as the maximum of a
+struct (ordering columns first, then the row's columns as text, NULL lowest). ``max`` is an
 aggregate, so Spark combines rows on each partition before the shuffle and a hot key never
 brings all its rows to one task; it is also commutative and idempotent, which is what makes
 a merge independent of the order and repetition of extracts.
@@ -47,15 +48,35 @@ def version_order(df: DataFrame, order_by: list[str]) -> list[Column]:
     return [F.col(c) for c in order_by] + [F.col(c).cast("string") for c in rest]
 
 
-def latest_versions(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
-    """One row per non-NULL ``key``: the greatest by ``order_by`` then the columns' text."""
-    ordering = version_order(df, order_by)
+def rows_of_repeated_keys(df: DataFrame, key: str, tuning: Tuning = DEFAULT_TUNING) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose ``key`` occurs once, and rows whose ``key`` occurs more often.
+
+    Rows without a key are in neither.
+    """
+    present = df.where(F.col(key).isNotNull())
+    counts = present.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__rows"))
+    repeated = materialize(counts.where(F.col("__rows") > 1).select("__key"), "repeated-keys")
+    repeated = checked_broadcast(repeated, repeated.count(), tuning)
+    same = F.col(key) == F.col("__key")
+    return present.join(repeated, same, "left_anti"), present.join(repeated, same, "left_semi")
+
+
+def latest_versions(df: DataFrame, key: str, order_by: list[str], tuning: Tuning = DEFAULT_TUNING) -> DataFrame:
+    """One row per non-NULL ``key``: the greatest by ``order_by`` then the columns' text.
+
+    ``df`` is read more than once, so it must give the same rows each time.
+    """
+    once, several = rows_of_repeated_keys(df, key, tuning)
+    names = order_by + [c for c in df.columns if c not in order_by]
+    # A text column serves as its own text; the others are needed in their own type too.
+    typed = [c for c in names if c not in order_by and not isinstance(df.schema[c].dataType, T.StringType)]
     packed = F.struct(
-        *[c.alias(f"__o{i}") for i, c in enumerate(ordering)],
-        F.struct(*[F.col(c) for c in df.columns]).alias("__row"),
+        *[c.alias(f"__o{i}") for i, c in enumerate(version_order(df, order_by))],
+        *[F.col(c).alias(f"__t{names.index(c)}") for c in typed],
     )
-    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("__best"))
-    return best.select(*[F.col(f"__best.__row.{c}").alias(c) for c in df.columns])
+    best = several.groupBy(key).agg(F.max(packed).alias("__best"))
+    picked = [F.col(f"__best.__{'t' if c in typed else 'o'}{names.index(c)}").alias(c) for c in df.columns]
+    return once.unionByName(best.select(*picked))
 
 
 class VersionedTable:
@@ -149,11 +170,11 @@ class VersionedTable:
         updates = updates.where(F.col(key).isNotNull())
         current = self.read()
         if current is None:
-            self.commit(latest_versions(updates, key, order_by), high_water_mark)
+            self.commit(latest_versions(updates, key, order_by, self.tuning), high_water_mark)
             return self.read()
         changed = materialize(updates.select(key).distinct(), "changed-keys")
         touched = current.join(checked_broadcast(changed, changed.count(), self.tuning), key, "left_semi")
-        self.commit(latest_versions(touched.unionByName(updates), key, order_by), high_water_mark)
+        self.commit(latest_versions(touched.unionByName(updates), key, order_by, self.tuning), high_water_mark)
         if len(self.layers()) > self.max_layers:
             self.compact()
         return self.read()
@@ -172,6 +193,8 @@ def incremental_merge(
 
     A run that fails before its commit leaves the old mark, so the next run takes the same
     rows again; merging them twice gives the same table, so nothing is lost or doubled.
+    ``source`` is read more than once: take a snapshot first of one whose rows change or that
+    gains rows with an earlier arrival meanwhile. New, later arrivals do no harm.
     """
     mark = table.high_water_mark()
     batch = source
@@ -179,7 +202,6 @@ def incremental_merge(
         batch = batch.where(F.col(arrival) > F.lit(mark).cast(source.schema[arrival].dataType))
     if until is not None:
         batch = batch.where(F.col(arrival) <= F.lit(str(until)).cast(source.schema[arrival].dataType))
-    batch = materialize(batch, "increment")
     latest = F.max(arrival)
     if isinstance(source.schema[arrival].dataType, T.TimestampType):
         latest = F.date_format(latest, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")  # with its offset, so any session reads the same instant
@@ -187,4 +209,5 @@ def incremental_merge(
     if newest is None:
         current = table.read()
         return current if current is not None else batch
+    batch = batch.where(F.col(arrival) <= F.lit(newest).cast(source.schema[arrival].dataType))
     return table.merge_latest(batch, key, order_by, high_water_mark=newest)

@@ -13,15 +13,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions import values as V
 from vigil.operators import checks as C
-from functools import reduce
-
 from vigil.operators.checks import LookupTables, checks_from_mapping, flag_failures
 from vigil.operators.dead_letter import validate
+from vigil.operators.upsert import rows_of_repeated_keys
 from vigil.plans import customer_revenue as cr
 
 LATE_AFTER_DAYS = 30
@@ -35,23 +36,21 @@ def check_customer_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def versions(txn: DataFrame) -> DataFrame:
+    """Repeated txn_ids with their versions. Only rows of repeated txn_ids are compared, and
+    equal rows are combined before they are counted."""
+    _, resent = rows_of_repeated_keys(txn, "txn_id")
+    content = [c for c in txn.columns if c not in ("source_file", "ingested_at")]
+    times = [F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at")]
     return (
-        txn.groupBy("txn_id")
+        resent.groupBy(*content)
+        .agg(F.count(F.lit(1)).alias("deliveries"), *times)
+        .groupBy("txn_id")
         .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct(F.struct(*[c for c in txn.columns if c not in ("source_file", "ingested_at")])).alias("versions"),
-            F.count_distinct("order_amount").alias("amounts"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-        .where(F.col("deliveries") > 1)
-        .select(
-            "txn_id",
-            F.col("deliveries").cast("bigint").alias("deliveries"),
-            F.col("versions").cast("bigint").alias("versions"),
-            (F.col("amounts") > 1).alias("amount_changed"),
-            "first_ingested_at",
-            "last_ingested_at",
+            F.sum("deliveries").alias("deliveries"),
+            F.count(F.lit(1)).alias("versions"),
+            F.coalesce(F.min("order_amount") != F.max("order_amount"), F.lit(False)).alias("amount_changed"),
+            F.min("first_ingested_at").alias("first_ingested_at"),
+            F.max("last_ingested_at").alias("last_ingested_at"),
         )
     )
 
