@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from vigil.sources import connectors, files
+from vigil.sources import connectors, files, object_store
 from vigil.sources.jdbc import JdbcTable, read_jdbc, write_jdbc
 from vigil.sources.kafka import KafkaTopic, message_columns
 from vigil.sources.mongodb import MongoCollection
@@ -89,3 +89,34 @@ def test_kafka_messages_are_key_and_value_text(spark):
         message_columns(df.drop("value"))
     opts = KafkaTopic("b:9092", "t", "earliest").read_options()
     assert opts["subscribe"] == "t" and opts["startingOffsets"] == "earliest"
+
+
+S3_FILE = {"bucket": "b", "file_path": "/in/x", "format": "json", "access_key_id": "made-up-id", "secret_access_key": "made-up-secret", "region": "eu-west-1"}
+ADLS_FILE = {"abfss_path": "abfss://c@acct.dfs.core.windows.net/in/x", "format": "tsv", "access_key": "made-up-key"}
+
+
+def test_object_stores_hand_on_path_format_and_scoped_credentials(monkeypatch):
+    """The keys are made up for the test; nothing is read or written."""
+    calls = []
+    monkeypatch.setattr(object_store, "read_file", lambda spark, path, fmt, schema, options: calls.append((path, fmt, options)))
+    monkeypatch.setattr(object_store, "write_file", lambda df, path, fmt, options: calls.append((path, fmt, options)))
+    s3, adls = object_store.S3Location.from_config(S3_FILE), object_store.AdlsLocation.from_config(ADLS_FILE)
+    object_store.read_s3(None, s3, options={"x": "1"})
+    object_store.write_s3(None, s3)
+    object_store.read_adls(None, adls)
+    object_store.write_adls(None, adls, options={"x": "1"})
+    keys = {
+        "fs.s3a.bucket.b.access.key": "made-up-id", "fs.s3a.bucket.b.secret.key": "made-up-secret",
+        "fs.s3a.bucket.b.endpoint.region": "eu-west-1", "fs.s3a.bucket.b.endpoint": "s3.eu-west-1.amazonaws.com",
+    }
+    account = {"fs.azure.account.key.acct.dfs.core.windows.net": "made-up-key"}
+    assert calls == [
+        ("s3a://b/in/x", "json", {**keys, "x": "1"}), ("s3a://b/in/x", "json", keys),
+        (ADLS_FILE["abfss_path"], "tsv", account), (ADLS_FILE["abfss_path"], "tsv", {**account, "x": "1"}),
+    ]
+
+
+@pytest.mark.parametrize("use", [object_store.read_s3, object_store.write_s3])
+def test_unknown_format_stops_before_any_access(use):
+    with pytest.raises(ValueError, match="unsupported file format"):
+        use(None, object_store.S3Location.from_config({**S3_FILE, "format": "xlsx"}))

@@ -15,15 +15,19 @@ from vigil.operators.joins import checked_broadcast, drop_failing_records
 from vigil.session import DEFAULT_TUNING, Tuning, materialize
 
 
-def failing_identifiers(dead_letter: DataFrame, source_name: str) -> DataFrame:
-    """Distinct identifiers (as text, NULL included) with a violation in ``source_name``,
-    written once to shared storage because the quarantine both counts and joins them."""
-    ids = (
+def distinct_failing(dead_letter: DataFrame, source_name: str) -> DataFrame:
+    """Distinct identifiers (as text, NULL included) with a violation in ``source_name``."""
+    return (
         dead_letter.where(F.col("source_name") == F.lit(source_name))
         .select(F.col("record_identifier_value").alias("__bad_id"))
         .distinct()
     )
-    return materialize(ids, f"failing-ids-{source_name}")
+
+
+def failing_identifiers(dead_letter: DataFrame, source_name: str) -> DataFrame:
+    """The distinct failing identifiers, written once to shared storage because the quarantine
+    both counts and joins them."""
+    return materialize(distinct_failing(dead_letter, source_name), f"failing-ids-{source_name}")
 
 
 def quarantine_sources(

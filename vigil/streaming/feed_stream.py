@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from vigil.operators.quarantine import quarantine
+from vigil.operators.joins import drop_failing_records
+from vigil.operators.quarantine import distinct_failing, quarantine
 from vigil.plans import feed
 from vigil.session import RunContext
 
@@ -58,15 +59,19 @@ def start_feed_quality_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = feed.parse_messages(batch).persist()
+        failing = None
         try:
             dl_path = f"{paths.dead_letter}/batch_id={batch_id}"
             feed.feed_violations(parsed, ctx, lookups).write.mode("overwrite").parquet(dl_path)
             written = spark.read.parquet(dl_path)
-            feed.clean_messages(parsed, written).write.mode("overwrite").parquet(
-                f"{paths.clean}/batch_id={batch_id}"
-            )
+            # Kept for this batch alone, so that a long-running stream leaves no files behind.
+            failing = distinct_failing(written, feed.SOURCE_NAME).persist()
+            clean = drop_failing_records(feed.well_formed(parsed), feed.RECORD_ID, failing)
+            clean.write.mode("overwrite").parquet(f"{paths.clean}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
+            if failing is not None:
+                failing.unpersist()
 
     writer = records.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     return _trigger(writer, available_now, processing_time).start()
