@@ -13,30 +13,35 @@ from vigil.llm import decontamination, language_id, near_duplicates, queries, sh
 from vigil.session import materialize
 
 #: A document whose best language has a lower mean probability is in none of the known ones.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.3
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """The columns that stages read, and the whole row in ``document``, safe from columns that operators add."""
+    return docs.select("text", "lang", "source", F.struct("*").alias("document"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found; drop documents without letters or without a clear language."""
-    found = language_id.detect_languages(docs, "text", docs, "lang")
+    found = language_id.detect_languages(_apart(docs), "text", docs, "lang")
     clear = (F.col("language") != language_id.UNKNOWN) & (F.col("language_score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(clear).withColumn("lang", F.col("language")).select(*docs.columns)
+    return found.filter(clear).select(F.col("document").withField("lang", F.col("language")).alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    return near_duplicates.drop_near_duplicates(docs, "doc_id", "text", shingle=3, radius=2).select(*docs.columns)
+    return near_duplicates.drop_near_duplicates(docs, "doc_id", "text", shingle=3, radius=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have a passage of a benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.with_leaks(docs, "text", items, "item_id", "text", "_leaks").filter(F.size("_leaks") == 0).select(*docs.columns)
+    return decontamination.with_leaks(_apart(docs), "text", items, "item_id", "text").filter(F.size("leaks") == 0).select("document.*")
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have their target shares."""
-    return queries.training_mix(docs).filter("kept").select(*docs.columns)
+    return queries.training_mix(_apart(docs)).filter("kept").select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -79,6 +79,33 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert {d: r.component for d, r in got.items()} == group
 
 
+def test_repeated_ids_hold_their_texts_together(spark):
+    one, two, three = ("some words that only this text has", "quite other words stand in here now", "a third text without any copies at all")
+    rows = [(1, one), (2, two), (5, one), (5, two), (7, three), (7, None), (None, three), (9, "")]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert sorted((r.id or 0, r.component) for r in got) == [(0, 7), (1, 1), (2, 1), (5, 1), (5, 1), (7, 7), (7, 7), (9, 7)]
+
+
+def test_columns_with_clashing_names(spark):
+    """Columns named like results are replaced, columns named like helpers stay as they are."""
+    words = "found place entry6 depth6 draw chance share_of_s bits bytes document a.b".split()
+    results = "language language_score leaks n_words probability kept shard".split()
+    docs = spark.createDataFrame([(i, f"some text of row {i}", *["own"] * 18) for i in range(20)], ["doc_id", "text", *words, *results])
+    outputs = {
+        "language": language_id.detect_languages(docs, "text", docs, "language"),
+        "leaks": decontamination.with_leaks(docs, "text", docs.limit(1), "doc_id", "text"),
+        "probability": mixing.mixing_probabilities(docs, "text", {"s": (F.col("kept"), {"own": 1.0})}),
+        "shard": sharding.assign_shards(docs, "doc_id", "text", 40),
+        "text": near_duplicates.drop_near_duplicates(docs, "doc_id", "text"),
+    }
+    for name, found in outputs.items():
+        assert sorted(found.columns) == sorted(docs.columns)
+        rows = found.collect()
+        assert all(r[w] == "own" for r in rows for w in words)
+        assert len(rows) == 20 or name == "text"
+    assert all(r.shard.startswith("s") for r in outputs["shard"].collect())
+
+
 def test_large_tiles_are_divided_without_losing_links(spark):
     rng = np.random.default_rng(3)
     near = {0x1234_5678_9ABC_DEF0 ^ (1 << int(a)) ^ (1 << int(b)) for a, b in rng.integers(64, size=(300, 2))}

@@ -127,7 +127,7 @@ def with_leaks(docs: DataFrame, text_column: str, items: DataFrame, item_id: str
     window; a text without any has an empty list. Words are runs of letters, digits and
     non-ASCII characters, A-Z in lower case. An item with fewer than ``shingle`` words is one
     shingle. Null and wordless texts and items match nothing; items that repeat an id are all
-    looked for. Items go to the tasks in groups of bounded size, with one pass for each group.
+    looked for. A column ``name`` of ``docs`` is replaced. Items go to the tasks in groups of bounded size, with one pass for each group.
     """
     items = items.select(F.col(item_id).cast("bigint").alias("item"), F.col(item_text).alias("text")).filter(F.col("text").isNotNull())
     groups = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARACTERS + 1

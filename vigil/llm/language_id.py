@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.llm.columns import free_name
 from vigil.llm.words import joined, pieces
 
 UNKNOWN = "und"
@@ -169,7 +170,8 @@ def detect_languages(docs: DataFrame, text_column: str, labelled: DataFrame, lan
     The network is fitted to at most ``per_language`` stretches of ``characters`` characters
     for each language of ``labelled``; everything else works on whole texts. A text that is
     null or has no letter, and every text if nothing is labelled, gets language ``und`` and
-    score 0. The score is the mean probability of the language, from 0 to 1.
+    score 0. The score is the mean probability of the language, from 0 to 1. Columns of ``docs``
+    named like the two new ones are replaced.
     """
     sample = labelled_sample(labelled, text_column, language_column, per_language, characters).orderBy("language", "sample").collect()
     names = sorted({r.language for r in sample})
@@ -187,5 +189,6 @@ def detect_languages(docs: DataFrame, text_column: str, labelled: DataFrame, lan
             yield pd.DataFrame({"language": np.array(names, object)[p.argmax(1)], "language_score": np.clip(p.max(1), 0, 1)})
 
     # Not deterministic for the planner, so that a filter on the result does not run it twice.
-    found = F.when(letters, detect.asNondeterministic()(F.col(text_column)))
-    return docs.withColumn("_found", found).withColumns({"language": F.coalesce("_found.language", F.lit(UNKNOWN)), "language_score": F.coalesce("_found.language_score", F.lit(0.0))}).drop("_found")
+    both = free_name(docs, "found")
+    found = docs.withColumn(both, F.when(letters, detect.asNondeterministic()(F.col(text_column))))
+    return found.withColumns({"language": F.coalesce(f"{both}.language", F.lit(UNKNOWN)), "language_score": F.coalesce(f"{both}.language_score", F.lit(0.0))}).drop(both)

@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.llm.columns import free_name, quoted
+
 #: Stands for all values without a target of their own; it gets the rest of the weight.
 OTHER = "(other)"
 
@@ -46,11 +48,14 @@ def mixing_probabilities(docs: DataFrame, text_column: str, targets: dict[str, t
     of combinations, which alone reaches the driver, is bounded by the targets. The sample is
     the largest whose expected words match all marginals. Whether a row is kept depends on
     ``seed`` and a hash of the row, so a repeated run keeps the same rows and equal rows stay
-    or go together. Null and wordless texts count as one word.
+    or go together. Null and wordless texts count as one word. Columns of ``docs`` named like the
+    three new ones are replaced.
     """
     shares = {name: {**{k: float(v) for k, v in given.items()}, OTHER: max(0.0, 1 - sum(v for k, v in given.items() if k != OTHER))} for name, (_, given) in targets.items()}
-    marks = {f"_{name}": _category(column, shares[name]) for name, (column, _) in targets.items()}
-    counted = docs.withColumns({**marks, "n_words": F.greatest(F.coalesce(F.regexp_count(text_column, F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("bigint")})
+    marks = {free_name(docs, f"share_of_{name}"): _category(column, shares[name]) for name, (column, _) in targets.items()}
+    draw, chance = free_name(docs, "draw"), free_name(docs, "chance")
+    row = F.xxhash64(F.lit(seed), *[F.col(quoted(c)) for c, kind in docs.dtypes if "map<" not in kind])
+    counted = docs.withColumns({**marks, draw: F.shiftrightunsigned(row, 11) / F.lit(float(1 << 53)), "n_words": F.greatest(F.coalesce(F.regexp_count(text_column, F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("bigint")})
     cells = counted.groupBy(*marks).agg(F.sum("n_words").alias("words")).collect()
     places = [{k: i for i, k in enumerate(s)} for s in shares.values()]
     words = np.zeros([len(p) for p in places])
@@ -60,6 +65,6 @@ def mixing_probabilities(docs: DataFrame, text_column: str, targets: dict[str, t
     scale = np.divide(fitted, words, out=np.zeros_like(words), where=words > 0)
     scale /= scale.max() or 1
     rows = [(*(cell[m] for m in marks), float(scale[tuple(p[cell[m]] for p, m in zip(places, marks))])) for cell in cells]
-    table = docs.sparkSession.createDataFrame(rows, ", ".join(f"{m} string" for m in marks) + ", probability double")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c, kind in docs.dtypes if not kind.startswith("map")]), 11) / F.lit(float(1 << 53))
-    return counted.withColumn("_draw", draw).join(F.broadcast(table), list(marks), "left").withColumn("kept", F.col("_draw") < F.col("probability")).drop("_draw", *marks)
+    table = docs.sparkSession.createDataFrame(rows, ", ".join(f"{m} string" for m in marks) + f", {chance} double")
+    chosen = counted.join(F.broadcast(table), list(marks), "left")
+    return chosen.withColumns({"probability": F.col(chance), "kept": F.col(draw) < F.col(chance)}).drop(draw, chance, *marks)

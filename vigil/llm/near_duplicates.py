@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.llm.columns import quoted
 from vigil.llm.components import connected, merge_labels
 from vigil.llm.words import LOWER, find_words, joined, pieces, single_spaced
 from vigil.session import materialize
@@ -113,9 +114,10 @@ def _tile_links(radius: int):
     """For tiles of (fingerprint, first) lists: a link from each fingerprint's id to the first id of its group."""
 
     def links(prints: list[np.ndarray], firsts: list[np.ndarray]) -> pa.RecordBatch:
-        firsts, where = np.unique(np.concatenate(firsts), return_index=True)
-        label = np.arange(len(firsts))
-        for a, b in near_pairs(np.concatenate(prints)[where].view(np.uint64), radius):
+        distinct, where = np.unique(np.concatenate(prints), return_index=True)
+        order = np.argsort(np.concatenate(firsts)[where], kind="stable")
+        firsts, label = np.concatenate(firsts)[where][order], np.arange(len(order))
+        for a, b in near_pairs(distinct[order].view(np.uint64), radius):
             label = merge_labels(label, a, b)
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.record_batch([pa.array(firsts[linked]), pa.array(firsts[label[linked]])], ["a", "b"])
@@ -172,6 +174,13 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile: int = TILE) -> Dat
         rows = materialize(rows.join(large, ["same", "key"], "left_semi").select("fingerprint", "first", "same"), "large-tile-rows")
 
 
+def _links_of_repeated_ids(prints: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links that hold an id with several fingerprints together."""
+    repeated = prints.groupBy("id").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).filter("low < high").select("id")
+    own = prints.join(repeated, "id").distinct().join(distinct, "fingerprint")
+    return own.select(F.col("id").alias("a"), F.col("first").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str, text_column: str, shingle: int = 3, radius: int = 2) -> DataFrame:
     """The near-duplicate group of every row: (id, fingerprint, component).
 
@@ -182,7 +191,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str, text_column: str, shi
     """
     prints = materialize(fingerprints(docs, id_column, text_column, shingle), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    groups = connected(fingerprint_links(distinct.filter(F.col("first").isNotNull()), radius))
+    links = fingerprint_links(distinct.filter(F.col("first").isNotNull()), radius)
+    groups = connected(links.unionByName(_links_of_repeated_ids(prints, distinct)))
     named = materialize(distinct.join(groups, distinct["first"] == groups["node"], "left").select("fingerprint", F.coalesce("component", "first").alias("component")), "groups")
     return prints.join(named, "fingerprint", "left").select("id", "fingerprint", "component")
 
@@ -195,4 +205,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str, text_column: str, shin
     groups = near_duplicate_groups(docs, id_column, text_column, shingle, radius)
     kept = materialize(groups.filter(F.col("id") == F.col("component")).select(F.col("id").alias(id_column)).distinct(), "kept")
     named = docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
-    return named.unionByName(docs.filter(F.col(id_column).isNull()))
+    return named.unionByName(docs.filter(F.col(id_column).isNull())).select(*map(quoted, docs.columns))

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.llm.columns import free_name
 from vigil.session import materialize
 
 #: Directory entries for each shard that is needed at least, as a power of two.
@@ -36,23 +37,26 @@ def assign_shards(docs: DataFrame, id_column: str, text_column: str, limit: int,
     A shard's texts have at most ``limit`` bytes of UTF-8 together, unless it is a single row
     that is larger by itself. Rows that agree in id and text have the same bits and stay in
     one shard, whatever their number. Null texts count as empty, null ids as any other id. A
-    shard's name is ``s`` followed by its prefix of hash bits.
+    shard's name is ``s`` followed by its prefix of hash bits. A column ``shard`` of ``docs`` is
+    replaced.
     """
     # Each hash fills a constant for null, so that rows without id or text have a place too.
     bits: Column = F.lpad(F.bin(F.xxhash64(F.col(id_column), F.col(text_column))), _HASH_BITS, "0")
     rows = materialize(docs.select(bits.alias("bits"), F.coalesce(F.octet_length(text_column), F.lit(0)).cast("bigint").alias("bytes")), "sizes")
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     shallow, deep = 0, min(_HASH_BITS, max(0, math.ceil(math.log2(max(1, total / limit)))) + SPARE_BITS)
-    out, depth = docs.withColumn("_bits", bits), F.lit(None).cast("int")
+    place = free_name(docs, "place")
+    out, depth, depths = docs.withColumn(place, bits), F.lit(None).cast("int"), []
     while True:
         directory = materialize(_directory(rows, shallow, deep, limit), "directory")
-        entry, found = f"_entry{deep}", f"_depth{deep}"
-        out = out.withColumn(entry, F.substring("_bits", 1, deep)).join(directory.select(F.col("entry").alias(entry), F.col("depth").alias(found)), entry, "left").drop(entry)
+        entry, found = free_name(docs, f"entry{deep}"), free_name(docs, f"depth{deep}")
+        out = out.withColumn(entry, F.substring(place, 1, deep)).join(directory.select(F.col("entry").alias(entry), F.col("depth").alias(found)), entry, "left").drop(entry)
         depth = F.coalesce(depth, F.col(found))
+        depths.append(found)
         large = directory.filter(F.col("depth").isNull()).select("entry")
         if deep == _HASH_BITS or large.isEmpty():
             break
         rows = materialize(rows.withColumn("entry", F.substring("bits", 1, deep)).join(large, "entry", "left_semi").select("bits", "bytes"), "sizes")
         shallow, deep = deep + 1, min(_HASH_BITS, deep + SPARE_BITS)
-    name = F.concat(F.lit("s"), F.col("_bits").substr(F.lit(1), F.coalesce(depth, F.lit(_HASH_BITS))))
-    return out.withColumn(shard, name).select(*docs.columns, shard)
+    name = F.concat(F.lit("s"), F.col(place).substr(F.lit(1), F.coalesce(depth, F.lit(_HASH_BITS))))
+    return out.withColumn(shard, name).drop(place, *depths)
