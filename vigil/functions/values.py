@@ -28,8 +28,14 @@ _AMOUNT = T.DecimalType(38, 10)
 DEFAULT_DATE_FORMAT = "dd/MM/yyyy"
 
 
+def quoted(column: str) -> str:
+    """A column's name for use in expressions; without quotes, a dot would ask for a nested field."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def col_of(column: str | Column) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+    """The column of a frame with this very name, dots included."""
+    return F.col(quoted(column)) if isinstance(column, str) else column
 
 
 def is_text(dtype: T.DataType) -> bool:
@@ -68,16 +74,16 @@ def parsed_date(column: str | Column, dtype: T.DataType, fmt: str = DEFAULT_DATE
     """The value as a DATE, or NULL when it is NULL or does not parse.
 
     Text must have exactly the shape of ``fmt`` and name a real calendar day. Timestamps are
-    compared by calendar date.
+    compared by calendar date. Other values are read as their text, so a whole number can be a
+    date in the format ``yyyyMMdd``.
     """
     c = col_of(column)
-    if is_text(dtype):
-        return F.when(c.rlike(date_format_regex(fmt)), F.try_to_date(c, fmt))
     if isinstance(dtype, T.DateType):
         return c
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.to_date(c)
-    raise TypeError(f"column of type {dtype.simpleString()} holds no date")
+    text = c if is_text(dtype) else value_text(c, dtype)
+    return F.when(text.rlike(date_format_regex(fmt)), F.try_to_date(text, fmt))
 
 
 def parsed_number(column: str | Column, dtype: T.DataType) -> Column:
@@ -103,17 +109,16 @@ def number_test(column: str | Column, dtype: T.DataType, test) -> Column:
     """Apply ``test`` (a function of a numeric Column) to the value read as a number.
 
     Text is compared as an exact decimal; text with more digits than the decimal holds is
-    compared as a double instead of being dropped. NULL when the value is NULL or malformed.
+    compared as a double instead of being dropped. Other values, such as dates, are read as
+    their text. NULL when the value is NULL or malformed.
     """
     c = col_of(column)
-    if is_text(dtype):
-        trimmed = F.trim(c)
-        exact = trimmed.try_cast(_EXACT)
-        wide = trimmed.try_cast(T.DoubleType())
-        return F.when(trimmed.rlike(NUMBER_TEXT), F.coalesce(test(exact), test(wide)))
     if is_numeric(dtype):
         return test(c)
-    raise TypeError(f"column of type {dtype.simpleString()} holds no number")
+    trimmed = F.trim(value_text(c, dtype))
+    exact = trimmed.try_cast(_EXACT)
+    wide = trimmed.try_cast(T.DoubleType())
+    return F.when(trimmed.rlike(NUMBER_TEXT), F.coalesce(test(exact), test(wide)))
 
 
 def double_text(column: str | Column) -> Column:

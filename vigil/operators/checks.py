@@ -241,7 +241,7 @@ def _number_test(kind: str, args: tuple):
 def row_predicate(check: Check, dtype: T.DataType, ctx: RunContext) -> Column:
     """True where the row fails a row-local check; never NULL."""
     rule = check.rule
-    c = F.col(check.source_column)
+    c = V.col_of(check.source_column)
     kind = rule.kind
     if kind == "not_null":
         return c.isNull()

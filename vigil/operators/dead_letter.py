@@ -68,7 +68,7 @@ def violations_from_flags(
     entries = []
     for check, failed in zip(checks, conditions):
         reported = check.reported_column
-        value = V.value_text(F.col(reported), dtypes.get(reported, T.StringType()))
+        value = V.value_text(V.col_of(reported), dtypes.get(reported, T.StringType()))
         entries.append(
             F.when(
                 failed,
@@ -80,7 +80,7 @@ def violations_from_flags(
                 ),
             )
         )
-    rid = V.value_text(F.col(record_id), dtypes[record_id])
+    rid = V.value_text(V.col_of(record_id), dtypes[record_id])
     exploded = (
         flagged.select(rid.alias("record_identifier_value"), *carry, F.explode(F.array(*entries)).alias("v"))
         .where(F.col("v").isNotNull())
@@ -125,7 +125,7 @@ def validate(
     if not all_checks:
         return empty_dead_letter(df.sparkSession)
     needed = _needed_columns(df, record_id, all_checks)
-    pruned = df.select(*needed, *[c for c in carry if c not in needed])
+    pruned = df.select(*map(V.quoted, dict.fromkeys([*needed, *carry])))
     flagged, conditions = flag_failures(pruned, all_checks, ctx, lookups, tuning)
     return violations_from_flags(flagged, conditions, all_checks, source_name, record_id, ctx, tuple(carry))
 
@@ -146,7 +146,7 @@ def violations_from_query(
     missing = [c for c in (record_id, field) if c not in failing.columns]
     if missing:
         raise ValueError(f"the check on {field!r} of {source_name} does not return {', '.join(missing)}")
-    text = {c: V.value_text(F.col(c), failing.schema[c].dataType) for c in (record_id, field)}
+    text = {c: V.value_text(V.col_of(c), failing.schema[c].dataType) for c in (record_id, field)}
     return failing.select(
         F.lit(ctx.run_id).alias("run_id"),
         F.lit(check_type).alias("check_type"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.values import value_text
+from vigil.functions.values import col_of, quoted, value_text
 from vigil.session import DEFAULT_TUNING, Tuning, materialize
 
 
@@ -32,7 +32,7 @@ def flag_duplicates(df: DataFrame, column: str, flag: str, tuning: Tuning = DEFA
     broadcast and the table is never shuffled. Otherwise both sides are shuffled to a left
     join, in which adaptive execution splits the partitions that common values swell.
     """
-    v = F.col(column)
+    v = col_of(column)
     counts = (
         df.where(v.isNotNull())
         .groupBy(v.alias("__dup_value"))
@@ -46,7 +46,7 @@ def flag_duplicates(df: DataFrame, column: str, flag: str, tuning: Tuning = DEFA
     marks = dups.select("__dup_value", F.lit(True).alias("__dup_mark"))
 
     def attach(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = left.join(right, left[column] == right["__dup_value"], "left")
+        joined = left.join(right, left[quoted(column)] == right["__dup_value"], "left")
         return joined.withColumn(flag, F.coalesce(F.col("__dup_mark"), F.lit(False))).drop(
             "__dup_value", "__dup_mark"
         )
@@ -57,7 +57,7 @@ def flag_duplicates(df: DataFrame, column: str, flag: str, tuning: Tuning = DEFA
 def lookup_keys(lookup: DataFrame, key: str) -> DataFrame:
     """The non-NULL keys of a lookup table; NULL keys never allow anything. Repeated keys
     stay: the existence join below does not multiply rows, so no de-duplication is needed."""
-    return lookup.select(F.col(key).alias("__lookup_key")).where(F.col("__lookup_key").isNotNull())
+    return lookup.select(col_of(key).alias("__lookup_key")).where(F.col("__lookup_key").isNotNull())
 
 
 def flag_missing(
@@ -74,7 +74,7 @@ def flag_missing(
     included) is within the limits, otherwise shuffled. Adaptive execution splits a common
     value's rows in a left join, which it does not do in an existence join.
     """
-    value = df[column] if isinstance(column, str) else column
+    value = df[quoted(column)] if isinstance(column, str) else column
     marks = keys.distinct().select("__lookup_key", F.lit(True).alias("__lookup_hit"))
     if not df.isStreaming and key_rows > tuning.broadcast_rows:
         marks = materialize(marks, "lookup-keys")
@@ -107,10 +107,10 @@ def drop_failing_records(
         counts = (row["nulls"] > 0, row["ids"])
     has_null, n = counts
     ids = bad_ids.where(F.col("__bad_id").isNotNull())
-    present = df.where(F.col(record_id).isNotNull())
+    present = df.where(col_of(record_id).isNotNull())
     if n > 0:
         ids = checked_broadcast(ids, n, tuning)
         present = present.join(ids, value_text(record_id, df.schema[record_id].dataType) == ids["__bad_id"], "left_anti")
     if has_null:
         return present
-    return present.unionByName(df.where(F.col(record_id).isNull()))
+    return present.unionByName(df.where(col_of(record_id).isNull()))

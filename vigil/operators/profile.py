@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.values import col_of, quoted
 from vigil.operators.checks import as_lookup_tables, checks_for, flag_failures
 from vigil.operators.rules import SEMANTIC_TYPES, TYPE_SYNONYMS
 from vigil.session import DEFAULT_TUNING, RunContext, Tuning
@@ -30,7 +31,7 @@ def as_text(df: DataFrame, column: str) -> Column:
     """The value as the text a file export would hold: digits for numbers, timestamps with
     microseconds, strings unchanged."""
     dtype = df.schema[column].dataType.simpleString()
-    c = F.col(column)
+    c = col_of(column)
     if dtype.startswith("timestamp"):
         return F.date_format(c, TIMESTAMP_TEXT_FORMAT)
     return c if dtype == "string" else c.cast("string")
@@ -112,13 +113,13 @@ def suggest_semantic_types(
                 checks.append(check)
                 owners.append(idx)
     used = list(dict.fromkeys(c for c, _ in pairs))
-    flagged, conditions = flag_failures(df.select(*used) if used else df, checks, ctx, lookups, tuning)
+    flagged, conditions = flag_failures(df.select(*map(quoted, used)) if used else df, checks, ctx, lookups, tuning)
     fails: dict[int, list[Column]] = {}
     for idx, cond in zip(owners, conditions):
         fails.setdefault(idx, []).append(cond)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for idx, (column, _) in enumerate(pairs):
-        present = F.col(column).isNotNull()
+        present = col_of(column).isNotNull()
         failed = reduce(lambda a, b: a | b, fails.get(idx, [F.lit(False)]))
         aggs += [F.count_if(present).alias(f"n{idx}"), F.count_if(present & ~failed).alias(f"ok{idx}")]
     totals = flagged.agg(*aggs)
@@ -142,8 +143,8 @@ def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, column in enumerate(df.columns):
         aggs += [
-            F.count_if(F.col(column).isNull()).alias(f"n{i}"),
-            F.approx_count_distinct(column, rsd).alias(f"d{i}"),
+            F.count_if(col_of(column).isNull()).alias(f"n{i}"),
+            F.approx_count_distinct(col_of(column), rsd).alias(f"d{i}"),
         ]
     totals = df.agg(*aggs)
     entries = [

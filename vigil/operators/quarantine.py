@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.values import value_text
+from vigil.functions.values import col_of, value_text
 from vigil.operators.joins import checked_broadcast, drop_failing_records
 from vigil.session import DEFAULT_TUNING, Tuning, materialize
 
@@ -90,8 +90,8 @@ def held_back(
     ).first()
     has_null = counts["nulls"] > 0
     ids = checked_broadcast(bad.where(F.col("__bad_id").isNotNull()), counts["ids"], tuning)
-    present = df.where(F.col(record_id).isNotNull())
+    present = df.where(col_of(record_id).isNotNull())
     removed = present.join(ids, value_text(record_id, df.schema[record_id].dataType) == ids["__bad_id"], "left_semi")
     if has_null:
-        removed = removed.unionByName(df.where(F.col(record_id).isNull()))
+        removed = removed.unionByName(df.where(col_of(record_id).isNull()))
     return removed
