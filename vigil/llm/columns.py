@@ -11,8 +11,3 @@ def free_name(docs: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
-
-
-def quoted(name: str) -> str:
-    """A column's name for use in expressions, whatever characters it has."""
-    return f"`{name.replace('`', '``')}`"

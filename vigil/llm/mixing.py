@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.columns import free_name, quoted
+from vigil.functions.values import quoted
+from vigil.llm.columns import free_name
 
 #: Stands for all values without a target of their own; it gets the rest of the weight.
 OTHER = "(other)"

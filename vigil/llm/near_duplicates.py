@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.columns import quoted
+from vigil.functions.values import quoted
 from vigil.llm.components import connected, merge_labels
 from vigil.llm.words import LOWER, find_words, joined, pieces, single_spaced
 from vigil.session import materialize
