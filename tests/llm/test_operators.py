@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, embedding_duplicates, html_text, language_id, license_scan, mixing, near_duplicates, ngram_model, sharding, substring_dedup
+from vigil.llm import decontamination, embedding_duplicates, html_text, language_id, license_scan, mixing, near_duplicates, ngram_model, queries, sharding, substring_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, extra string, id string"
@@ -168,6 +168,15 @@ def test_mix_meets_all_shares(spark):
     assert got.kept.sum() == pytest.approx(got.probability.sum(), rel=0.1)
 
 
+def test_scarce_category_does_not_shrink_the_mix(spark):
+    words = F.when(F.col("id") % 1000 == 0, "a@b c").otherwise("two words")
+    df = spark.range(4000).select("id", words.alias("text"), F.when(F.col("id") % 3 == 0, "en").otherwise("de").alias("lang"), F.lit("src1").alias("source"))
+    got = queries.training_mix(df).toPandas()
+    weight = got.n_words * got.probability
+    assert weight.sum() / got.n_words.sum() == pytest.approx(queries.MIX_SIZE, abs=1e-6)
+    assert got[got.text == "a@b c"].kept.all() and got.probability.max() <= 1
+
+
 def test_page_text():
     page = """<html><head><title>T</title></head><body><nav>Menu</nav><header>Site</header><article><h1>Title &amp; more</h1>
     <p>First,   <a href=x>linked</a> text<br>here.<p><b>Second</b> one.<div class="comments"><p>Reader says</div><script>var t="</p>";</script></article>

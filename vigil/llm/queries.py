@@ -20,6 +20,8 @@ from vigil.llm import (
 
 #: UTF-8 bytes of text in one shard.
 SHARD_BYTES = 64 << 20
+#: Share of all words that a training mix keeps.
+MIX_SIZE = 0.67
 #: Shares of the words of a training mix; what is not named here shares the rest.
 SOURCE_SHARES = {"src0": 0.05}
 LANGUAGE_SHARES = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
@@ -86,7 +88,7 @@ def topic(text: Column) -> Column:
 def training_mix(docs: DataFrame) -> DataFrame:
     """Documents with the probability, and the draw, of the training mix."""
     targets = {"source": (F.col("source"), SOURCE_SHARES), "language": (F.col("lang"), LANGUAGE_SHARES), "topic": (topic(F.col("text")), TOPIC_SHARES)}
-    return mixing.mixing_probabilities(docs, "text", targets)
+    return mixing.mixing_probabilities(docs, "text", targets, size=MIX_SIZE)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
