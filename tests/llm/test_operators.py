@@ -177,6 +177,13 @@ def test_scarce_category_does_not_shrink_the_mix(spark):
     assert got[got.text == "a@b c"].kept.all() and got.probability.max() <= 1
 
 
+def test_mix_has_other_languages(spark):
+    lang = F.when(F.col("id") % 50 == 0, "it").when(F.col("id") % 50 != 1, "en")
+    got = queries.training_mix(spark.range(4000).select("id", F.lit("two words").alias("text"), lang.alias("lang"), F.lit("src1").alias("source"))).toPandas()
+    assert (got.probability > 0).all()
+    assert got[got.lang == "it"].kept.any() and got[got.lang.isna()].kept.any()
+
+
 def test_page_text():
     page = """<html><head><title>T</title></head><body><nav>Menu</nav><header>Site</header><article><h1>Title &amp; more</h1>
     <p>First,   <a href=x>linked</a> text<br>here.<p><b>Second</b> one.<div class="comments"><p>Reader says</div><script>var t="</p>";</script></article>

@@ -24,7 +24,8 @@ SHARD_BYTES = 64 << 20
 MIX_SIZE = 0.67
 #: Shares of the words of a training mix; what is not named here shares the rest.
 SOURCE_SHARES = {"src0": 0.05}
-LANGUAGE_SHARES = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
+#: 60:15:15:10, with 2% left for all other languages and for documents without one.
+LANGUAGE_SHARES = {"en": 0.588, "de": 0.147, "fr": 0.147, "es": 0.098}
 TOPIC_SHARES = {"table": 0.03, "correspondence": 0.02}
 
 
