@@ -192,6 +192,16 @@ def test_page_text():
     assert [html_text.main_text(x) for x in (None, "", "<nav>Menu</nav>")] == ["", "", ""]
 
 
+def test_page_text_has_what_stands_beside_the_best_element():
+    story = "".join(f"<p>Sentence {i}, with some commas, and enough words to count as a paragraph.</p>" for i in range(30))
+    page = f"""<body><div><h1>Title</h1><p>Lead.</p><div><p>Short introduction.</p></div><div>{story}</div><p>Closing words.</p>
+    <div><p><a href=x>Another story</a></p></div><div>12 March</div></div>"""
+    lines = html_text.main_text(page).split("\n")
+    assert lines[:3] == ["Title", "Lead.", "Short introduction."] and lines[-1] == "Closing words." and len(lines) == 34
+    wrapped = html_text.main_text(f"<body><h1>Title</h1><div><div>{story}</div></div>").split("\n")
+    assert wrapped[0] == "Title" and len(wrapped) == 31
+
+
 def test_licenses(spark):
     rows = [(1, "Licensed under CC-BY. All rights reserved, all rights reserved", "", ""), (2, "GNU General\nPublic License", "", ""), (3, None, "", ""), (4, "Released under the MIT License", "", ""), (2, "GNU General\nPublic License", "", "")]
     got = sorted(tuple(r) for r in license_scan.scan_licenses(spark.createDataFrame(rows, DOCS), "doc_id", "text").fillna(-1).collect())

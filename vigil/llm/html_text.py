@@ -2,7 +2,8 @@
 
 Each paragraph passes points for its length and commas to the elements around it, fewer the
 farther away, and the points of an element count less the more of its text is links. The best
-element is the article; siblings that score well too belong to it.
+element is the article; siblings that score well too belong to it. Where no tag marks the
+article, so do its siblings of paragraphs and headings with few links: title, lead, closing words.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ CHROME = frozenset("head nav aside footer form button select menu dialog search"
 CHROME_NAMES = frozenset("ad ads adv advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments complementary contentinfo consent cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 # A start tag that ends an open element of the same kind.
 _SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Elements that hold one paragraph or heading.
+_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre".split())
+#: The largest share of links in the text of a short part beside the best element.
+MOST_LINKED = 0.25
 _LISTS = frozenset("ul ol dl table select".split())
 
 
@@ -138,11 +143,30 @@ def _parse(page: str) -> _Page:
 
 def _holder(element: _Element) -> _Element:
     """The nearest element around a text that can hold several paragraphs."""
-    while element.parent and (element.tag not in BLOCKS or element.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "li")):
+    while element.parent and (element.tag not in BLOCKS or element.tag in _PARAGRAPHS or element.tag == "li"):
         element = element.parent
     return element
 
 
+def _short_parts(tree: _Page, blocks: list[tuple[_Element, str, int]], around: _Element | None) -> set[int]:
+    """Children of ``around`` that have paragraphs or headings and few links."""
+    # For each element below, the child it is in and whether it is in a paragraph.
+    part: dict[int, tuple[int, bool]] = {}
+    for element in tree.elements:
+        if element.parent is around or id(element.parent) in part:
+            child, inside = part.get(id(element.parent), (id(element), False))
+            part[id(element)] = child, inside or element.tag in _PARAGRAPHS
+    length, links, prose = Counter(), Counter(), set()
+    for element, block, linked in blocks:
+        if id(element) in part:
+            child, inside = part[id(element)]
+            length[child] += len(block)
+            links[child] += linked
+            if inside:
+                prose.add(child)
+    return {child for child in prose if links[child] <= MOST_LINKED * length[child]}
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block of text; empty if the page has none."""
     tree = _parse(page or "")
@@ -163,8 +187,12 @@ def main_text(page: str | None) -> str:
     while around and around.tag not in ("article", "main"):
         around = around.parent
     best = around or best
-    least = max(10.0, 0.2 * best.score())
+    least = 0.2 * best.score()
+    while not around and best.parent and best.parent.length == best.length:
+        best = best.parent
     kept = {id(best)} | {id(e) for e in holders.values() if e.parent is best.parent and e.score() >= least}
+    if not around and best.parent:
+        kept |= _short_parts(tree, blocks, best.parent)
 
     inside: dict[int, bool] = {}
 
