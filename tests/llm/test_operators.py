@@ -202,6 +202,19 @@ def test_page_text_has_what_stands_beside_the_best_element():
     assert wrapped[0] == "Title" and len(wrapped) == 31
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content with-sidebar">', "</div>"), ("<div id=no-sidebar><article>", "</article></div>"), ("<form action=x>", "</form>"),
+    ('<div class="comments-open"><main>', "</main></div>"), ('<main><div class="with-sidebar">', "</div></main>"), ('<article><div class="share-wide">', "</div></article>"),
+])
+def test_page_text_is_found_in_marked_wrappers(start, end):
+    text = "".join(f"<p>Sentence {i}, with enough words to count.</p>" for i in range(5))
+    # Made-up comments, longer than the article.
+    others = f"<div class=sidebar><p>Aside</p></div><form><label>Find</label></form><div id=comments><article>{text.replace('Sentence', 'Opinion') * 3}</article></div>"
+    want = [f"Sentence {i}, with enough words to count." for i in range(5)]
+    assert html_text.main_text(f"<body>{start}{text}{others}{end}").split("\n") == want
+    assert html_text.main_text(f"<body>{start}{text}{end}{others}").split("\n") == want
+
+
 def test_licenses(spark):
     rows = [(1, "Licensed under CC-BY. All rights reserved, all rights reserved", "", ""), (2, "GNU General\nPublic License", "", ""), (3, None, "", ""), (4, "Released under the MIT License", "", ""), (2, "GNU General\nPublic License", "", "")]
     got = sorted(tuple(r) for r in license_scan.scan_licenses(spark.createDataFrame(rows, DOCS), "doc_id", "text").fillna(-1).collect())

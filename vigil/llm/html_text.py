@@ -32,6 +32,12 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 CHROME = frozenset("head nav aside footer form button select menu dialog search".split())
 # Words in class, id and role that mark parts other than the article.
 CHROME_NAMES = frozenset("ad ads adv advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments complementary contentinfo consent cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Those of them whose parts can have more text than the article beside them.
+WORDY_NAMES = frozenset("comment comments consent cookie cookies disqus gdpr related replies".split())
+# How an element is marked as not part of the article: surely, or unless it turns out to be around the article.
+_NEVER, _WORDY, _MAYBE = 3, 2, 1
+#: Characters from which a text outside paragraphs counts as one when the text around an article is looked for.
+_LONG_BLOCK = 80
 # A start tag that ends an open element of the same kind.
 _SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Elements that hold one paragraph or heading.
@@ -45,7 +51,9 @@ _LISTS = frozenset("ul ol dl table select".split())
 class _Element:
     tag: str
     parent: "_Element | None"
-    chrome: bool
+    mark: int
+    chrome: bool = False
+    held: float = 0.0
     points: float = 0.0
     length: int = 0
     linked: int = 0
@@ -58,24 +66,63 @@ class _Element:
 class _Page:
     """Elements and text blocks of a page, in page order."""
 
+    top: _Element
     blocks: list[tuple[_Element, str, int]] = field(default_factory=list)
     elements: list[_Element] = field(default_factory=list)
 
 
-def _is_chrome(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in CHROME or tag == "header" and not inside_article:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+def _mark(tag: str, attributes: str, inside_article: bool) -> int:
+    """Whether tag or names mark an element as not part of the article; 0 if they do not."""
+    if tag in CHROME and tag != "form" or tag == "header" and not inside_article:
+        return _NEVER
+    if tag in ("html", "body", "main"):
+        return 0
     words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)).lower())}
-    return not words.isdisjoint(CHROME_NAMES) or bool(_HIDDEN.search(attributes))
+    if not words.isdisjoint(WORDY_NAMES):
+        return _WORDY
+    return _MAYBE if tag == "form" or not words.isdisjoint(CHROME_NAMES) or _HIDDEN.search(attributes) else 0
+
+
+def _find_chrome(tree: _Page) -> None:
+    """Set ``chrome`` for all elements that are, or are in, a part other than the article.
+
+    A form or a name such as "with-sidebar" can be around the whole page. So they do not count on
+    an element around the article or main element, nor on one with most of the text in there, or
+    in the page if it has neither.
+    """
+    marks, paragraphs = {id(tree.top): 0}, set()
+    for e in tree.elements:
+        above = marks[id(e.parent)]
+        marks[id(e)] = 0 if e.tag == "main" and above < _NEVER else max(e.mark, above)
+        if e.tag in _PARAGRAPHS or id(e.parent) in paragraphs:
+            paragraphs.add(id(e))
+    for e, block, linked in tree.blocks:
+        if marks[id(e)] < _WORDY and (id(e) in paragraphs or len(block) >= _LONG_BLOCK):
+            e.held += _points(block) * (1 - linked / len(block))
+    for e in reversed(tree.elements):
+        e.parent.held += e.held
+    usable = [e for e in tree.elements if marks[id(e)] < _NEVER]
+    mains = [e for e in usable if e.tag == "main"]
+    # A small article in a marked part is a teaser or a reader's comment.
+    articles = [e for e in usable if e.tag == "article" and (not marks[id(e)] or 2 * e.held >= tree.top.held)]
+    article = max(articles or mains or [tree.top], key=lambda e: e.held)
+    around, inside = set(), {id(article)}
+    for e in [article, *mains]:
+        while e and id(e) not in around:
+            around.add(id(e))
+            e = e.parent
+    for e in tree.elements:
+        if id(e.parent) in inside:
+            inside.add(id(e))
+        most = e.mark == _MAYBE and id(e) in inside and 2 * e.held > article.held
+        named = 0 < e.mark < _NEVER and e.tag != "article" and id(e) not in around and not most
+        e.chrome = e.parent.chrome or e.mark == _NEVER or named
 
 
 def _parse(page: str) -> _Page:
     """Read markup as browsers do in the cases that matter for text: unclosed and stray tags included."""
-    out = _Page()
-    top = _Element("#page", None, False)
-    stack, is_open = [top], Counter()
+    out = _Page(_Element("#page", None, 0))
+    stack, is_open = [out.top], Counter()
     text: list[str] = []
     links = articles = 0
     linked = 0
@@ -129,7 +176,7 @@ def _parse(page: str) -> _Page:
             close("a")
         if tag in VOID or m[4].endswith("/") and tag not in BLOCKS:
             continue
-        element = _Element(tag, stack[-1], stack[-1].chrome or _is_chrome(tag, m[4], articles > 0))
+        element = _Element(tag, stack[-1], _mark(tag, m[4], articles > 0))
         stack.append(element)
         out.elements.append(element)
         is_open[tag] += 1
@@ -138,9 +185,15 @@ def _parse(page: str) -> _Page:
     if at < len(page):
         text.append(page[at:])
     flush()
+    _find_chrome(out)
     return out
 
 
+def _points(block: str) -> float:
+    """What a text counts for: itself, its commas and its length."""
+    return 1 + block.count(",") + min(len(block) / 100, 3)
+
+
 def _holder(element: _Element) -> _Element:
     """The nearest element around a text that can hold several paragraphs."""
     while element.parent and (element.tag not in BLOCKS or element.tag in _PARAGRAPHS or element.tag == "li"):
@@ -175,7 +228,7 @@ def main_text(page: str | None) -> str:
         return ""
     holders: dict[int, _Element] = {}
     for element, block, linked in blocks:
-        points, holder, far = 1 + block.count(",") + min(len(block) / 100, 3), _holder(element), 1
+        points, holder, far = _points(block), _holder(element), 1
         while holder and far <= 6:
             holder.points += points / far
             holder.length += len(block)
