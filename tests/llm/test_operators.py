@@ -221,6 +221,15 @@ def test_licenses(spark):
     assert got == [(1, 10, 3, 2, 7, "cc-by,reserved", "cc-by,reserved", 1.0), (2, 4, 1, 1, 1, "gpl", "gpl", 1.0), (2, 4, 1, 1, 1, "gpl", "gpl", 1.0), (3, 0, 0, -1, -1, "", "", 0.0), (4, 5, 0, -1, -1, "", "mit", 1.0)]
 
 
+def test_licenses_need_their_statement_in_order(spark):
+    start, end = "You may not use this file except in compliance", "with the License. You may obtain a copy of the License at"
+    long = " ".join(f"term{i}" for i in range(150))
+    texts = ["you may " * 30, f"{start} {end}", f"{start} as our lawyers have told us {end}", f"{end} {start}", long, " ".join(reversed(long.split()))]
+    df = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)] * 2, DOCS)
+    got = {r.id: r.labels for r in license_scan.scan_licenses(df, "doc_id", "text", statements=(*license_scan.STATEMENTS, ("long", long))).collect()}
+    assert got == {0: "", 1: "apache-2.0", 2: "apache-2.0", 3: "", 4: "long", 5: ""}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     kinds = {"aa": "the of and this with that from".split(), "bb": "der die und nicht für mit von".split()}

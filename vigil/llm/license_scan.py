@@ -2,8 +2,9 @@
 
 Every pair of neighbouring words of a text is joined to the places of the same pair in a small
 table of statements. Matches of one statement at one place share the difference of their
-positions, the diagonal. Votes are counted for each diagonal, neighbouring diagonals are merged
-so that a few changed words do no harm, and a span counts if enough of its statement is there.
+positions, the diagonal. The places found are gathered for each diagonal. A span may pass from
+one diagonal to another near it, so that some added or missing words do no harm, and counts if
+enough different places of its statement follow each other in order.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ STATEMENTS = (
 )
 #: Takes the place of a pair after a text's last word; its position is the number of words.
 _END = np.uint64(0xD1B54A32D192ED03)
+#: Places of a statement that one number holds, a bit for each.
+_BITS = 60
 
 
 def _templates(spark: SparkSession, phrases: tuple, statements: tuple) -> tuple[DataFrame, list[tuple[str, int, bool]]]:
@@ -70,34 +73,55 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column("id"), part.column("copy"), pa.ListArray.from_arrays(pa.array(bounds32), pa.array(out.view(np.int64)))], ["id", "copy", "pairs"])
 
 
-def _spans(votes: list, copies: int, about: list[tuple[str, int, bool]], least: float, slack: int) -> dict:
+def _most_in_order(hits: list[tuple[int, int]], pairs: int, slack: int) -> int:
+    """The most places of a statement that follow each other in order, with at most ``slack`` words added or missing between two.
+
+    ``hits`` has the position in the text and the place in the statement of each match, sorted.
+    """
+    chains: list[int] = []
+    for i, (word, at) in enumerate(hits):
+        longest, j = 0, i - 1
+        while j >= 0 and word - hits[j][0] <= pairs + slack:
+            ahead, on = word - hits[j][0], at - hits[j][1]
+            if ahead > 0 and on > 0 and abs(ahead - on) <= slack:
+                longest = max(longest, chains[j])
+            j -= 1
+        chains.append(longest + 1)
+    return max(chains, default=0)
+
+
+def _spans(found: list, about: list[tuple[str, int, bool]], least: float, slack: int) -> dict:
     """Places of exact phrases, and labels with the best share of a statement found."""
     places, labels, base, best = [], set(), set(), 0.0
-    found = sorted((v["statement"], v["diagonal"], v["votes"] // copies) for v in votes)
-    at = 0
-    while at < len(found):
-        statement, diagonal, together = found[at]
+    diagonals: dict[int, dict[int, list[int]]] = {}
+    for f in found:
+        ats = [f["block"] * _BITS + bit for bit in range(_BITS) if f["places"] >> bit & 1]
+        diagonals.setdefault(f["statement"], {}).setdefault(f["diagonal"], []).extend(ats)
+    for statement, matches in diagonals.items():
         label, pairs, exact = about[statement]
-        at += 1
-        while not exact and at < len(found) and found[at][0] == statement and found[at][1] - found[at - 1][1] <= slack:
-            together += found[at][2]
-            at += 1
-        share = min(1.0, together / pairs)
+        if exact:
+            whole = [diagonal for diagonal, ats in matches.items() if len(ats) == pairs]
+            share = float(bool(whole))
+            places += whole
+            base.update([label] * bool(whole))
+        elif len({at for ats in matches.values() for at in ats}) < least * pairs:
+            continue
+        else:
+            hits = sorted((diagonal + at, at) for diagonal, ats in matches.items() for at in ats)
+            share = _most_in_order(hits, pairs, min(slack, max(2, pairs))) / pairs
         if share >= (1 if exact else least):
             labels.add(label)
             best = max(best, share)
-            if exact:
-                places.append(diagonal)
-                base.add(label)
     return {"n_places": len(places), "first_word": min(places, default=None), "last_word": max(places, default=None), "phrase_labels": ",".join(sorted(base)), "labels": ",".join(sorted(labels)), "score": best}
 
 
-def scan_licenses(docs: DataFrame, id_column: str, text_column: str, phrases: tuple = PHRASES, statements: tuple = STATEMENTS, least: float = 0.8, slack: int = 2) -> DataFrame:
+def scan_licenses(docs: DataFrame, id_column: str, text_column: str, phrases: tuple = PHRASES, statements: tuple = STATEMENTS, least: float = 0.8, slack: int = 12) -> DataFrame:
     """Licence labels of every text.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower case. ``phrases``
-    must occur word for word; of ``statements``, a share of ``least`` of the word pairs is
-    enough, on diagonals at most ``slack`` apart. Returns for each row of ``docs``: ``id``,
+    must occur word for word; of ``statements``, a share of ``least`` of the word pairs in their
+    order is enough, with at most ``slack`` words added or missing at one place, and fewer in short
+    statements. Returns for each row of ``docs``: ``id``,
     ``n_words``, ``n_places`` (all places of phrases), ``first_word`` and ``last_word`` (start
     of the first and the last place, null if there is none), ``phrase_labels``, ``labels`` (both
     sorted and comma-joined) and ``score`` (the largest share found, 0 if there is no label).
@@ -107,19 +131,19 @@ def scan_licenses(docs: DataFrame, id_column: str, text_column: str, phrases: tu
     table, about = _templates(docs.sparkSession, phrases, statements)
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("copy"), F.col(text_column).alias("text"))
     pairs = rows.mapInArrow(_pairs, "id bigint, copy bigint, pairs array<bigint>").select("id", "copy", F.posexplode("pairs").alias("word", "pair"))
-    hits = pairs.join(F.broadcast(table), "pair").select("id", "copy", "statement", F.when(F.col("statement") < 0, F.col("word")).otherwise(F.col("word") - F.col("at")).alias("diagonal"))
-    votes = hits.groupBy("id", "copy", "statement", "diagonal").agg(F.count(F.lit(1)).alias("votes"))
+    hits = pairs.join(F.broadcast(table), "pair").select("id", "copy", "statement", (F.col("word") - F.col("at")).alias("diagonal"), F.floor(F.col("at") / _BITS).cast("int").alias("block"), F.expr(f"shiftleft(1L, at % {_BITS})").alias("place"))
+    votes = hits.groupBy("id", "copy", "statement", "diagonal", "block").agg(F.count(F.lit(1)).alias("votes"), F.bit_or("place").alias("places"))
     end = F.col("statement") < 0
     texts = votes.groupBy("id", "copy").agg(
         F.max(F.when(end, F.col("diagonal"))).cast("bigint").alias("n_words"),
         F.max(F.when(end, F.col("votes"))).alias("copies"),
-        F.collect_list(F.when(~end, F.struct("statement", "diagonal", "votes"))).alias("found"),
+        F.collect_list(F.when(~end, F.struct("statement", "diagonal", "block", "places"))).alias("found"),
     )
 
     @F.pandas_udf("n_places bigint, first_word bigint, last_word bigint, phrase_labels string, labels string, score double")
-    def verify(found: pd.Series, copies: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame([_spans(list(f), c, about, least, slack) for f, c in zip(found, copies)])
+    def verify(found: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame([_spans(list(f), about, least, slack) for f in found])
         return out.astype({"first_word": "Int64", "last_word": "Int64"})
 
-    checked = texts.withColumn("spans", verify("found", "copies")).withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    checked = texts.withColumn("spans", verify("found")).withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return checked.select("id", "n_words", "spans.*")
