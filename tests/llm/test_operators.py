@@ -131,6 +131,14 @@ def test_benchmark_passages_are_found(spark):
     assert got[60][0].similarity == 1 and got[999][0].similarity == pytest.approx(25 / 27)
 
 
+def test_benchmark_items_without_id_are_found(spark):
+    item = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(1, f"before {item} after", "", ""), (2, "nothing of it", "", "")], DOCS)
+    items = spark.createDataFrame([(None, item), (7, item), (None, None)], "item long, t string")
+    got = {r.doc_id: [x.item for x in r.leaks] for r in decontamination.with_leaks(docs, "text", items, "item", "t").collect()}
+    assert got == {1: [7, None], 2: []}
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))

@@ -34,7 +34,7 @@ def _simhash(shingles: np.ndarray) -> np.ndarray:
 class Benchmark:
     """Items with their shingles, fingerprints and multi-index."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle: int, similarity: float, radius: int):
+    def __init__(self, items: list[tuple[int | None, str]], shingle: int, similarity: float, radius: int):
         self.similarity, self.radius = similarity, radius
         words = [(item, hash_text(text, PLAIN_WORD_BYTES)) for item, text in items]
         words = [(item, w) for item, w in words if len(w)]
@@ -127,14 +127,14 @@ def with_leaks(docs: DataFrame, text_column: str, items: DataFrame, item_id: str
     window; a text without any has an empty list. Words are runs of letters, digits and
     non-ASCII characters, A-Z in lower case. An item with fewer than ``shingle`` words is one
     shingle. Null and wordless texts and items match nothing; items that repeat an id are all
-    looked for. A column ``name`` of ``docs`` is replaced. Items go to the tasks in groups of bounded size, with one pass for each group.
+    looked for, and one without an id has a null ``item``. A column ``name`` of ``docs`` is replaced. Items go to the tasks in groups of bounded size, with one pass for each group.
     """
     items = items.select(F.col(item_id).cast("bigint").alias("item"), F.col(item_text).alias("text")).filter(F.col("text").isNotNull())
     groups = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARACTERS + 1
     found = F.array().cast(LEAK)
     for group in range(groups):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(groups)) == group).distinct().collect()
-        benchmark = Benchmark(sorted((r.item, r.text) for r in part if r.item is not None), shingle, similarity, radius)
+        benchmark = Benchmark(sorted(((r.item, r.text) for r in part), key=lambda i: (i[0] is None, i[0] or 0, i[1])), shingle, similarity, radius)
 
         found = F.concat(found, _leaks_of(benchmark)(F.col(text_column)))
     return docs.withColumn(name, found)
