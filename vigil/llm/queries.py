@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigil.llm import (
     decontamination,
     embedding_duplicates,
+    filter_audit,
     html_text,
     language_id,
     license_scan,
@@ -17,6 +18,7 @@ from vigil.llm import (
     sharding,
     substring_dedup,
 )
+from vigil.session import materialize
 
 #: UTF-8 bytes of text in one shard.
 SHARD_BYTES = 64 << 20
@@ -106,3 +108,33 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every embedding among those of its label: cosine of 0.93 or more."""
     found = embedding_duplicates.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label", 0.93)
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def _row_local_filters(text: Column) -> dict[str, Column]:
+    """Whether a text fails each filter that looks at it alone: length, variety of words, capitals, symbols."""
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    n_words, n_distinct = F.size(words), F.size(F.array_distinct(words))
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    return {
+        "A": n_words < 200,
+        "B": 100 * n_distinct < 50 * n_words,
+        "C": 100 * capitals > 2 * F.length(text),
+        "D": F.length(F.translate(text, "#$%&*|", "")) < F.length(text),
+    }
+
+
+def filter_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they could run in.
+
+    A document fails filter E if one with a smaller id has the same text. Texts meet by their
+    SHA-256, and each meets only the smallest id that has it, so copies are never paired.
+    """
+    docs = _table(spark, data_dir, "documents").withColumn("text", F.coalesce("text", F.lit("")))
+    marked = docs.select("doc_id", "source", F.unhex(F.sha2("text", 256)).alias("content"), *[fails.alias(name) for name, fails in _row_local_filters(F.col("text")).items()])
+    marked = materialize(marked, "filter-marks")
+    first = marked.groupBy("content").agg(F.min("doc_id").alias("doc_id")).withColumn("E", F.lit(False))
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    rows = marked.join(first, ["content", "doc_id"], "left").join(labels, "doc_id", "left")
+    fails = {name: F.col(name) for name in "ABCD"} | {"E": F.col("E").isNull()}
+    audit = filter_audit.audit_filters(rows, F.col("source"), fails, {"good": F.col("good"), "toxic": F.col("toxic")})
+    return audit.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
