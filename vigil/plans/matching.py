@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.functions import values as V
 from vigil.operators.code_repair import nearest_codes
@@ -27,7 +28,7 @@ ALIKE_PERCENT = 65
 CODE_LOOKUPS = [("product_code", "valid_products", "code"), ("postal_code", "valid_postcodes", "postcode")]
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def without_accents(names: pd.Series) -> pd.Series:
     """Lower case, in canonical decomposition and without its combining marks."""
     return names.map(lambda name: "".join(c for c in unicodedata.normalize("NFD", name.lower()) if not unicodedata.category(c).startswith("M")), na_action="ignore")
