@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +30,7 @@ def test_alerts_do_not_depend_on_micro_batches(spark, scratch, files):
     rows = [(rng.choice([b"a", b"b", "é".encode(), None]), start + dt.timedelta(minutes=10 * rng.randint(0, 400)), "t", rng.randint(0, 1), i) for i in range(400)]
     rng.shuffle(rows)
     paths = AlertPaths(f"{scratch}/checkpoint", f"{scratch}/records", f"{scratch}/judged")
+    (Path(scratch) / "topic").mkdir()
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/topic")
     for i in range(files):
         spark.createDataFrame(rows[i::files], SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
