@@ -19,11 +19,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Comments, elements whose content is not markup, then tags; an unclosed one runs to the end.
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
-
+# An attribute's value may be in quotes; a quote that isn't closed, or stands elsewhere, is an ordinary character.
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)?+)?+"""
+_ATTRIBUTES = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++))?+)?+""")
+# A comment, a declaration or a tag. Nothing here gives up characters once matched, so time grows with the page.
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>", re.S)
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
+_HIDDEN = re.compile(r"display\s*:\s*none", re.I)
+
+# Elements whose content is no text of the page.
+_SKIPPED = frozenset("script style noscript template textarea title iframe svg".split())
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that start and end a block of text.
@@ -32,6 +37,8 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 CHROME = frozenset("head nav aside footer form button select menu dialog search".split())
 # Words in class, id and role that mark parts other than the article.
 CHROME_NAMES = frozenset("ad ads adv advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments complementary contentinfo consent cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that names of such parts also have, as in "ad-box"; any other word, as in "share-price", speaks of the content.
+PLACE_NAMES = frozenset("area bar block bottom box button buttons container form holder inner item items left link links list outer panel right section slot top unit wrap wrapper".split())
 # Those of them whose parts can have more text than the article beside them.
 WORDY_NAMES = frozenset("comment comments consent cookie cookies disqus gdpr related replies".split())
 # How an element is marked as not part of the article: surely, or unless it turns out to be around the article.
@@ -75,12 +82,37 @@ def _mark(tag: str, attributes: str, inside_article: bool) -> int:
     """Whether tag or names mark an element as not part of the article; 0 if they do not."""
     if tag in CHROME and tag != "form" or tag == "header" and not inside_article:
         return _NEVER
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main") or not attributes:
         return 0
-    words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)).lower())}
-    if not words.isdisjoint(WORDY_NAMES):
+    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in reversed(list(_ATTRIBUTES.finditer(attributes)))}
+    names = set()
+    for name in " ".join(found.get(a, "") for a in ("class", "id", "role")).split():
+        words = set(re.findall("[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if words <= CHROME_NAMES | PLACE_NAMES:
+            names |= words & CHROME_NAMES
+    if not names.isdisjoint(WORDY_NAMES):
         return _WORDY
-    return _MAYBE if tag == "form" or not words.isdisjoint(CHROME_NAMES) or _HIDDEN.search(attributes) else 0
+    hidden = "hidden" in found or found.get("aria-hidden", "").lower() == "true" or _HIDDEN.search(found.get("style", ""))
+    return _MAYBE if tag == "form" or names or hidden else 0
+
+
+def _free_titles(tree: _Page) -> None:
+    """Where no tag marks the article, a header with a heading and without links or lists is its title."""
+    if any(e.tag in ("article", "main") for e in tree.elements):
+        return
+    header: dict[int, _Element] = {}
+    headed, linked = set(), set()
+    for e in tree.elements:
+        around = e if e.tag == "header" else header.get(id(e.parent))
+        if around:
+            header[id(e)] = around
+            if e.tag in ("h1", "h2", "h3"):
+                headed.add(id(around))
+            elif e.tag in ("a", "nav", "ul", "ol", "form"):
+                linked.add(id(around))
+    for e in tree.elements:
+        if e.tag == "header" and id(e) in headed - linked:
+            e.mark = 0
 
 
 def _find_chrome(tree: _Page) -> None:
@@ -90,6 +122,7 @@ def _find_chrome(tree: _Page) -> None:
     an element around the article or main element, nor on one with most of the text in there, or
     in the page if it has neither.
     """
+    _free_titles(tree)
     marks, paragraphs = {id(tree.top): 0}, set()
     for e in tree.elements:
         above = marks[id(e.parent)]
@@ -146,20 +179,36 @@ def _parse(page: str) -> _Page:
             if done == tag:
                 return
 
+    # Behind the last ">" there can be no whole tag. An unfinished one hides what follows it.
+    end = page.rfind(">") + 1
+    unfinished = _UNFINISHED.search(page, end)
+    page = page[: unfinished.start() if unfinished else len(page)]
+    unclosed: set[str] = set()
     at = 0
-    for m in _MARKUP.finditer(page):
+    while m := _MARKUP.search(page, at, end):
         if m.start() > at:
             text.append(page[at : m.start()])
             linked += (m.start() - at) * bool(links)
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[2] or "").lower()
         if not tag:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                page = page[:at]
             continue
+        if tag in _SKIPPED and not m[1] and tag not in unclosed:
+            closing = re.compile(rf"</{tag}[^>]*+>", re.I).search(page, at, end)
+            if closing:
+                at = closing.end()
+                continue
+            unclosed.add(tag)
+            if tag in ("script", "style"):
+                page = page[:at]
+                break
         if tag in BLOCKS:
             flush()
         elif tag == "br":
             text.append(" ")
-        if m[2]:
+        if m[1]:
             if is_open[tag]:
                 close(tag)
             continue
@@ -174,9 +223,9 @@ def _parse(page: str) -> _Page:
                     break
         if tag == "a" and links:
             close("a")
-        if tag in VOID or m[4].endswith("/") and tag not in BLOCKS:
+        if tag in VOID or m[3].endswith("/") and tag not in BLOCKS:
             continue
-        element = _Element(tag, stack[-1], _mark(tag, m[4], articles > 0))
+        element = _Element(tag, stack[-1], _mark(tag, m[3], articles > 0))
         stack.append(element)
         out.elements.append(element)
         is_open[tag] += 1
