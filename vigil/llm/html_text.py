@@ -25,6 +25,7 @@ _ATTRIBUTES = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']
 # A comment, a declaration or a tag. Nothing here gives up characters once matched, so time grows with the page.
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>", re.S)
 _UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
+_CLOSES_ITSELF = re.compile(r"""(?:^|[\s"'])/$""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 
 # Elements whose content is no text of the page.
@@ -82,8 +83,10 @@ def _mark(tag: str, attributes: str, inside_article: bool) -> int:
     """Whether tag or names mark an element as not part of the article; 0 if they do not."""
     if tag in CHROME and tag != "form" or tag == "header" and not inside_article:
         return _NEVER
-    if tag in ("html", "body", "main") or not attributes:
+    if tag in ("html", "body", "main"):
         return 0
+    if not attributes:
+        return _MAYBE if tag == "form" else 0
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in reversed(list(_ATTRIBUTES.finditer(attributes)))}
     names = set()
     for name in " ".join(found.get(a, "") for a in ("class", "id", "role")).split():
@@ -223,7 +226,7 @@ def _parse(page: str) -> _Page:
                     break
         if tag == "a" and links:
             close("a")
-        if tag in VOID or m[3].endswith("/") and tag not in BLOCKS:
+        if tag in VOID or _CLOSES_ITSELF.search(m[3]) and tag not in BLOCKS:
             continue
         element = _Element(tag, stack[-1], _mark(tag, m[3], articles > 0))
         stack.append(element)
