@@ -163,7 +163,7 @@ def test_shards_fit_and_keep_all_rows(spark):
     for r in got:
         sizes[r.shard] += len((r.text or "").encode())
         members[r.shard] += 1
-    assert all(size <= 1500 or members[s] <= 2 for s, size in sizes.items())
+    assert all(size <= 1500 or members[s] == 1 for s, size in sizes.items())
     assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
 
 

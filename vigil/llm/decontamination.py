@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.words import LOWER, PLAIN_WORD_BYTES, find_words, hash_runs, hash_text, hash_words, joined, pieces, whole_runs
+from vigil.llm.words import LOWER, PLAIN_WORD_BYTES, find_words, hash_runs, hash_text, hash_words, joined, pieces
 
 LEAK = "array<struct<item:bigint,first_word:bigint,n_words:bigint,similarity:double>>"
 #: Characters of benchmark text sent to the tasks at once; a larger benchmark takes more passes.
@@ -35,7 +35,7 @@ class Benchmark:
     """Items with their shingles, fingerprints and multi-index."""
 
     def __init__(self, items: list[tuple[int | None, str]], shingle: int, similarity: float, radius: int):
-        self.similarity, self.radius = similarity, radius
+        self.shingle, self.similarity, self.radius = shingle, similarity, radius
         words = [(item, hash_text(text, PLAIN_WORD_BYTES)) for item, text in items]
         words = [(item, w) for item, w in words if len(w)]
         self.ids = [item for item, _ in words]
@@ -94,6 +94,8 @@ class Benchmark:
                 at = np.flatnonzero(before[n:] - before[:-n] >= enough)
                 text = np.searchsorted(bounds, at, "right") - 1
                 fits = at + length <= bounds[text + 1]
+                if length < self.shingle:
+                    fits &= bounds[text + 1] - bounds[text] == length
                 at, text = at[fits], text[fits]
                 for low in range(0, len(at), 256):
                     self._verify(shingles, at[low : low + 256], text[low : low + 256], bounds, n, length, best)
@@ -125,9 +127,10 @@ def with_leaks(docs: DataFrame, text_column: str, items: DataFrame, item_id: str
 
     An entry has ``item``, ``first_word``, ``n_words`` and ``similarity`` of the most similar
     window; a text without any has an empty list. Words are runs of letters, digits and
-    non-ASCII characters, A-Z in lower case. An item with fewer than ``shingle`` words is one
-    shingle. Null and wordless texts and items match nothing; items that repeat an id are all
-    looked for, and one without an id has a null ``item``. A column ``name`` of ``docs`` is replaced. Items go to the tasks in groups of bounded size, with one pass for each group.
+    non-ASCII characters, A-Z in lower case. An item with fewer than ``shingle`` words,
+    such as a name, is found only where it is the whole text. Null and wordless texts and items match nothing; items that repeat an id are all
+    looked for, and one without an id has a null ``item``. A column ``name`` of ``docs`` is
+    replaced. Items go to the tasks in groups of bounded size, with one pass for each group.
     """
     items = items.select(F.col(item_id).cast("bigint").alias("item"), F.col(item_text).alias("text")).filter(F.col("text").isNotNull())
     groups = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARACTERS + 1

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from vigil.functions.values import quoted
 from vigil.llm.components import connected, merge_labels
 from vigil.llm.words import LOWER, find_words, joined, pieces, single_spaced
+from vigil.operators.joins import checked_broadcast
 from vigil.session import materialize
 
 #: Most fingerprints of one tile.
@@ -198,11 +199,29 @@ def near_duplicate_groups(docs: DataFrame, id_column: str, text_column: str, shi
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str, text_column: str, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, from each near-duplicate group.
+    """``docs`` with one document, that of the smallest id, from each group of near-duplicate texts.
 
-    Rows that repeat an id are reduced to one. Rows without an id can't be named and all stay.
+    Texts alone decide: rows with one id and different texts all stay, of those with near texts
+    one stays. Rows without an id can't be named and all stay. ``docs`` is read more than once.
     """
-    groups = near_duplicate_groups(docs, id_column, text_column, shingle, radius)
-    kept = materialize(groups.filter(F.col("id") == F.col("component")).select(F.col("id").alias(id_column)).distinct(), "kept")
-    named = docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
-    return named.unionByName(docs.filter(F.col(id_column).isNull())).select(*map(quoted, docs.columns))
+    prints = materialize(fingerprints(docs.filter(F.col(id_column).isNotNull()), id_column, text_column, shingle), "fingerprints")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    groups = connected(fingerprint_links(distinct.select("fingerprint", F.col("fingerprint").alias("first")), radius))
+    named = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    # The fingerprint whose rows stay, and the id of these rows.
+    kept = materialize(named.groupBy("group").agg(F.min(F.struct("first", "fingerprint")).alias("kept")).select("kept.*"), "kept")
+    times = materialize(prints.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.first("fingerprint").alias("fingerprint")), "ids")
+    once = times.filter(F.col("rows") == 1).join(kept.select(F.col("first").alias("id"), "fingerprint"), ["id", "fingerprint"], "left_anti").select("id")
+    repeated = materialize(times.filter(F.col("rows") > 1).select("id"), "repeated-ids")
+    gone = materialize(once, "dropped-ids").unionByName(repeated)
+    gone = checked_broadcast(gone, gone.count())
+    key = F.col(id_column).cast("bigint")
+    out = docs.join(gone, key == gone["id"], "left_anti").select(*map(quoted, docs.columns))
+    if repeated.isEmpty():
+        return out
+    # Only rows that repeat an id are told apart by their texts.
+    rows = docs.join(checked_broadcast(repeated, repeated.count()), key == repeated["id"], "left_semi")
+    rows = materialize(rows.select(F.struct(*map(quoted, docs.columns)).alias("row"), key.alias("first"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("n")), "rows-of-repeated-ids")
+    own = fingerprints(rows, "n", "text", shingle).withColumnRenamed("id", "n").join(rows.select("n", "first", F.xxhash64(F.to_json("row")).alias("content")), "n")
+    chosen = own.join(kept, ["first", "fingerprint"], "left_semi").groupBy("first", "fingerprint").agg(F.min(F.struct("content", "n")).alias("best")).select("best.n")
+    return out.unionByName(rows.join(chosen, "n", "left_semi").select("row.*"))
