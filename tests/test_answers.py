@@ -38,6 +38,8 @@ def test_job_without_steps_writes_its_last_clean_source(spark, scratch):
     ("d/M/yyyy", "5/3/2024", "5/3/24"),
     ("yyyy-MM-dd'T'HH:mm:ss", "2024-03-05T10:11:12", "2024-03-05 10:11:12"),
     ("dd/MM/yyyy", "05/03/2024", "5/3/2024"),
+    ("yyyy-MM-dd'T'HH:mm:ssXXX", "2024-03-05T10:11:12+02:00", "2024-03-05T10:11:12"),
+    ("d MMMM y", "5 March 2024", "5 March 24"),
 ])
 def test_date_formats(spark, fmt, good, bad):
     df = spark.createDataFrame([(good,), (bad,)], "d string")
@@ -51,6 +53,16 @@ def test_text_after_a_message_makes_it_malformed(spark):
     assert got == {0: False, 1: False, 2: True, 3: True, 4: True}
 
 
+def test_messages_are_read_strictly_and_amounts_keep_their_digits(spark):
+    # Made-up messages: single quotes and NaN are no JSON; numbers keep the digits that were sent.
+    values = ["{'txn_id': 2}", '{"txn_id": 3, "order_amount": NaN}', '{"txn_id": 4, "order_amount": 12345678.90}', '{"txn_id": 5, "order_amount": "12.90"}',
+              '{"txn_id": 6, "email": "\\"order_amount\\": 5,", "order_amount": 12.90 }', '{"txn_id": "7"}', '{"txn_id": 8, "order_amount": null}', '{"txn_id": 9, "order_amount": 5']
+    records = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    got = [(r["__malformed"], r.order_amount) for r in sorted(parse_messages(records).collect(), key=lambda r: r.offset)]
+    assert [m for m, _ in got] == [True, True, False, False, False, True, False, True]
+    assert [a for m, a in got if not m] == ["12345678.90", "12.90", "12.90", None]
+
+
 def test_unfinished_commit_does_not_stop_later_merges(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/t")
     rows = lambda *r: spark.createDataFrame(list(r), "id long, at long")

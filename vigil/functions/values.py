@@ -55,8 +55,8 @@ def date_format_regex(fmt: str) -> str:
 
     ``try_to_date`` alone accepts some loose shapes; the regex pins the digit count of every
     number, so that ``1/1/2023`` or ``2023-01-01`` fail a ``dd/MM/yyyy`` rule. A single letter
-    stands for one or two digits, three or more for the name of a month or day, and quoted
-    text for itself.
+    stands for one or two digits (four in a year), three or more for the name of a month or day,
+    those of time zones for an offset or name, and quoted text for itself.
     """
     out = []
     for literal, letter, other in re.findall(r"'([^']*)'|(([A-Za-z])\3*|.)", fmt):
@@ -65,6 +65,12 @@ def date_format_regex(fmt: str) -> str:
             out.append(re.escape(token or "'"))
         elif token[0] in "Ea" or token[0] in "ML" and len(token) > 2:
             out.append(r"[\p{L}.]+")
+        elif token[0] in "XxZ":
+            out.append("(?:Z|[+-][0-9:]+)")
+        elif token[0] in "VzOv":
+            out.append(r"[\p{L}0-9_/:+-]+")
+        elif token in ("y", "u"):
+            out.append("[0-9]{4}")
         else:
             out.append("[0-9]{1,2}" if len(token) == 1 else "[0-9]{%d}" % len(token))
     return "^" + "".join(out) + r"\z"

@@ -187,13 +187,3 @@ TYPE_SYNONYMS: dict[str, str] = {
 def rules_for(semantic_type: str) -> tuple[Rule, ...]:
     """Rules of a semantic type; a blank or unknown type has none."""
     return SEMANTIC_TYPES.get((semantic_type or "").strip(), ())
-
-
-def lookups_used(semantic_types) -> set[str]:
-    """Names of the lookup tables the given semantic types need."""
-    return {
-        rule.args[0].table
-        for t in semantic_types
-        for rule in rules_for(t)
-        if rule.kind == "in_lookup"
-    }

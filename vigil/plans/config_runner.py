@@ -1,6 +1,7 @@
 """A whole retail quality run described only by config, executed by the job runner.
 
-Four sources (transactions, members, the HR extract and invoice headers) with their
+Five sources (transactions, members, the HR extract, invoice headers and the readable messages
+of the feed) with their
 semantic mappings, one user-written check, the two example functions, SQL steps that use
 the clean views, ``DeadLetterTable`` and the functions, and one Parquet sink.
 """
@@ -13,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigil.functions.udfs import CUSTOM_LENGTH, CUSTOM_UPPER
 from vigil.plans import customer_revenue as cr
+from vigil.plans import feed
 from vigil.plans.invoices import HEADER_MAPPING
 from vigil.plans.job import run_job
 from vigil.plans.rule_checks import LAST_PURCHASE_BEFORE_JOIN
 from vigil.plans.staff import STAFF_MAPPING
 from vigil.session import Workspace
+from vigil.sources.files import read_table
 
 # Violations and clean rows per source and check type, and clean revenue per tier.
 QUALITY_STEPS = [
@@ -32,7 +35,8 @@ QUALITY_STEPS = [
         "sql": "SELECT 'transactions' AS source_name, COUNT(*) AS clean_rows FROM filtered_transactions "
                "UNION ALL SELECT 'members', COUNT(*) FROM filtered_members "
                "UNION ALL SELECT 'staff', COUNT(*) FROM filtered_staff "
-               "UNION ALL SELECT 'invoices', COUNT(*) FROM filtered_invoices",
+               "UNION ALL SELECT 'invoices', COUNT(*) FROM filtered_invoices "
+               "UNION ALL SELECT 'feed', COUNT(*) FROM filtered_feed",
     },
     {
         "name": "summary",
@@ -43,7 +47,7 @@ QUALITY_STEPS = [
 ]
 
 
-def retail_config(data_dir: str, workspace: Workspace) -> dict:
+def retail_config(data_dir: str, workspace: Workspace, messages: DataFrame) -> dict:
     table = partial(cr.table_entry, data_dir)
     return {
         "data_sources": {
@@ -56,6 +60,7 @@ def retail_config(data_dir: str, workspace: Workspace) -> dict:
             },
             "staff": {**table("staff_records"), "record_id": "employee_id", "mapping": STAFF_MAPPING},
             "invoices": {**table("invoice_docs"), "record_id": "invoice_number", "mapping": HEADER_MAPPING},
+            "feed": {"type": "dataframe", "dataframe": messages, "record_id": feed.RECORD_ID, "mapping": feed.FEED_MAPPING},
         },
         "lookups": {name: table(name) for name in cr.LOOKUP_TABLES},
         "custom_functions": [CUSTOM_LENGTH, CUSTOM_UPPER],
@@ -70,6 +75,7 @@ def retail_config(data_dir: str, workspace: Workspace) -> dict:
 
 def config_driven_job_runner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the retail quality config; returns the summary as written to its sink."""
-    config = retail_config(data_dir, Workspace.create(spark, "retail-run"))
+    messages = feed.well_formed(feed.parse_messages(read_table(spark, data_dir, "feed_messages")))
+    config = retail_config(data_dir, Workspace.create(spark, "retail-run"), messages)
     run_job(spark, config)
     return spark.read.parquet(config["data_sink"]["summary"]["path"])

@@ -46,6 +46,8 @@ FEED_MAPPING = {
     "product_code": "Product Code",
 }
 
+# An amount that was sent as a number, digit by digit.
+AMOUNT_DIGITS = r'(?<!\\)"order_amount"\s*:\s*(-?[0-9][0-9.]*)\s*[,}]'
 MALFORMED_DETAILS = "message value is not a JSON object with an integer txn_id"
 
 
@@ -53,29 +55,34 @@ def parse_messages(records: DataFrame) -> DataFrame:
     """Topic records with the value parsed: partition, offset, a ``__malformed`` flag, the
     raw value text and the message fields (NULL when absent)."""
     text = F.col("value").cast("string")
-    with_corrupt = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("__corrupt", T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__corrupt"})
+    # Read as the only element of an array, so that text after the object is an error.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE_SCHEMA), strict)
     is_object = F.regexp_like(text, F.lit(r"^\s*\{[\s\S]*\}\s*\z"))
     out = records.select(
         F.col("partition"),
         F.col("offset"),
         text.alias("__value"),
-        parsed.alias("m"),
+        parsed.alias("__messages"),
         is_object.alias("__is_object"),
     )
+    message = F.get("__messages", F.lit(0))
     malformed = (
         F.col("__value").isNull()
         | ~F.coalesce(F.col("__is_object"), F.lit(False))
-        | ~F.coalesce(F.size(F.from_json(F.concat(F.lit("["), F.col("__value"), F.lit("]")), "array<string>")) == 1, F.lit(False))
-        | F.col("m.__corrupt").isNotNull()
-        | F.col("m.txn_id").isNull()
+        | ~F.coalesce(F.size("__messages") == 1, F.lit(False))
+        | message["txn_id"].isNull()
     )
+    # The reader would write a large number with an exponent and drop its last zeros.
+    digits = F.regexp_extract("__value", AMOUNT_DIGITS, 1)
+    fields = {name: message[name] for name in MESSAGE_FIELDS}
+    fields["order_amount"] = F.when(digits.try_cast("double") == message["order_amount"].try_cast("double"), digits).otherwise(message["order_amount"])
     return out.select(
         "partition",
         "offset",
         "__value",
         malformed.alias("__malformed"),
-        *[F.col(f"m.{name}").alias(name) for name in MESSAGE_FIELDS],
+        *[value.alias(name) for name, value in fields.items()],
     )
 
 

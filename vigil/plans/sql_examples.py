@@ -34,7 +34,7 @@ def sql_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean order amounts summed per customer number."""
     return _run(spark, data_dir,
-                "SELECT customer_id, CAST(SUM(CAST(trim(order_amount) AS DECIMAL(38, 2))) AS DECIMAL(38, 2)) AS amount "
+                "SELECT customer_id, CAST(SUM(CAST(trim(order_amount) AS DECIMAL(38, 10))) AS DECIMAL(38, 2)) AS amount "
                 "FROM transactions GROUP BY customer_id")
 
 

@@ -32,13 +32,14 @@ class RunContext:
 
     @staticmethod
     def create(as_of=None, run_id: str | None = None, run_time=None, date_format: str = "dd/MM/yyyy") -> "RunContext":
-        now = _dt.datetime.now().replace(microsecond=0)
+        # With its offset, so that a session in any time zone reads the same moment.
+        now = _dt.datetime.now().astimezone().replace(microsecond=0)
         rt = _to_datetime(run_time) if run_time is not None else now
         day = _to_date(as_of) if as_of is not None else rt.date()
         return RunContext(run_id or str(uuid.uuid4()), rt, day, date_format)
 
     def run_time_col(self):
-        return F.to_timestamp(F.lit(self.run_time.strftime("%Y-%m-%d %H:%M:%S")))
+        return F.lit(self.run_time.isoformat(sep=" ", timespec="seconds")).cast("timestamp")
 
     def as_of_col(self):
         return F.lit(self.as_of)
