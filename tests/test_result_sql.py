@@ -4,9 +4,9 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
-from vigil.plans import customer_revenue, dimensions, feed, ingest_reports, invoices, matching, profiling, result_sql, result_sql_names, reports, rule_checks, sql_examples
+from vigil.plans import customer_revenue, dimensions, feed, ingest_reports, invoices, matching, profiling, result_sql, result_sql_names, reports, revenue_changes, rule_checks, sql_examples
 
-MODULES = [rule_checks, customer_revenue, reports, profiling, invoices, feed, dimensions, sql_examples, ingest_reports, matching]
+MODULES = [rule_checks, customer_revenue, reports, profiling, invoices, feed, dimensions, sql_examples, ingest_reports, matching, revenue_changes]
 
 
 def job(name):
