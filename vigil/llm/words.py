@@ -108,6 +108,8 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
 def whole_runs(bounds: np.ndarray, length: int) -> np.ndarray:
     """For each run of ``length`` words of the joined texts, whether it lies within one text."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    if len(text) < length:
+        return np.zeros(0, bool)
     return text[length - 1 :] == text[: len(text) - length + 1]
 
 
