@@ -25,19 +25,36 @@ PHRASES = (
     ("gpl", "general public license"),
     ("reserved", "all rights reserved"),
 )
-# Label and statement of further licences; wordings that differ a little count too.
+# Label and statement of further licences; wordings that differ a little count too. Short names
+# must be complete, as one missing word is more than the difference allowed.
 STATEMENTS = (
+    ("agpl", "GNU Affero General Public License"),
     ("apache", "apache license"),
     ("apache-2.0", "licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software"),
     ("bsd", "BSD license"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
+    ("bsd-3-clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("cc", "Creative Commons"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    ("cc0", "CC0 1.0 Universal"),
+    ("epl", "Eclipse Public License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("lgpl", "GNU Lesser General Public License"),
     ("mit", "MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("mpl", "Mozilla Public License"),
+    ("mpl", "If a copy of the MPL was not distributed with this file, You can obtain one at"),
     ("public-domain", "dedicated to the public domain"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"),
 )
 #: Takes the place of a pair after a text's last word; its position is the number of words.
 _END = np.uint64(0xD1B54A32D192ED03)
@@ -93,8 +110,15 @@ def _most_in_order(hits: list[tuple[int, int]], pairs: int, slack: int) -> int:
 def _spans(found: list, about: list[tuple[str, int, bool]], least: float, slack: int) -> dict:
     """Places of exact phrases, and labels with the best share of a statement found."""
     places, labels, base, best = [], set(), set(), 0.0
+    seen: dict[int, dict[int, int]] = {}
+    for f in found:
+        blocks = seen.setdefault(f["statement"], {})
+        blocks[f["block"]] = blocks.get(f["block"], 0) | f["places"]
+    enough = {s for s, blocks in seen.items() if sum(b.bit_count() for b in blocks.values()) >= least * about[s][1]}
     diagonals: dict[int, dict[int, list[int]]] = {}
     for f in found:
+        if f["statement"] not in enough:
+            continue
         ats = [f["block"] * _BITS + bit for bit in range(_BITS) if f["places"] >> bit & 1]
         diagonals.setdefault(f["statement"], {}).setdefault(f["diagonal"], []).extend(ats)
     for statement, matches in diagonals.items():
@@ -104,8 +128,6 @@ def _spans(found: list, about: list[tuple[str, int, bool]], least: float, slack:
             share = float(bool(whole))
             places += whole
             base.update([label] * bool(whole))
-        elif len({at for ats in matches.values() for at in ats}) < least * pairs:
-            continue
         else:
             hits = sorted((diagonal + at, at) for diagonal, ats in matches.items() for at in ats)
             share = _most_in_order(hits, pairs, min(slack, max(2, pairs))) / pairs
