@@ -24,7 +24,7 @@ from vigil.session import materialize
 
 CLEANED = "id bigint, n_words bigint, n_removed bigint, spans array<struct<first:bigint,words:bigint>>, kept string"
 #: Places of an anchor that are compared in one task.
-COMMON = 1 << 16
+COMMON = 1 << 12
 #: A document without an id comes after all others.
 _LAST = np.iinfo(np.int64).max
 #: What is known of an anchor: only one document has it, several do, or it is very common.
