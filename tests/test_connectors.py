@@ -120,3 +120,19 @@ def test_object_stores_hand_on_path_format_and_scoped_credentials(monkeypatch):
 def test_unknown_format_stops_before_any_access(use):
     with pytest.raises(ValueError, match="unsupported file format"):
         use(None, object_store.S3Location.from_config({**S3_FILE, "format": "xlsx"}))
+
+
+@pytest.mark.parametrize("fmt", ["csv", "tsv"])
+def test_files_without_line_breaks_in_fields_are_split(spark, scratch, fmt):
+    rows = spark.range(20_000).selectExpr("cast(id as string) AS id", "repeat('x', 50) AS filler").coalesce(1)
+    files.write_file(rows, f"{scratch}/{fmt}", fmt)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128k")
+    try:
+        whole = files.read_file(spark, f"{scratch}/{fmt}", fmt)
+        split = files.read_file(spark, f"{scratch}/{fmt}", fmt, options={"multiLine": "false"})
+        assert whole.rdd.getNumPartitions() == 1
+        assert split.rdd.getNumPartitions() > 4
+        assert sorted(split.collect()) == sorted(whole.collect()) == sorted(rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
