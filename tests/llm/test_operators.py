@@ -139,6 +139,26 @@ def test_benchmark_items_without_id_are_found(spark):
     assert got == {1: [7, None], 2: []}
 
 
+def test_vectors_are_sent_once_for_each_pair_of_chunks(spark, monkeypatch):
+    distinct = spark.range(300).select(F.lit("x").alias("label"), F.array(F.col("id") + 1.0, F.lit(1.0)).alias("vector"), F.col("id").alias("first"), F.lit(1).cast("bigint").alias("copies"))
+    assert embedding_duplicates.chunk_pairs(distinct).count() == 300
+    monkeypatch.setattr(embedding_duplicates, "CHUNK", 100)
+    assert embedding_duplicates.chunk_pairs(distinct).count() == 900
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_vectors_of_several_chunks_match_all_pairs(spark, monkeypatch, kind):
+    monkeypatch.setattr(embedding_duplicates, "CHUNK", 50)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(20, 19))
+    vectors = (centres[rng.integers(0, 20, 240)] + rng.normal(size=(240, 19)) * 0.27).astype(np.float32).astype(float)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], f"id long, v array<{kind}>, label int")
+    got = {r.id: r.n_links for r in embedding_duplicates.near_duplicate_vectors(frame, "id", "v", "label").collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert want.sum() > 100 and [got[i] for i in range(240)] == want.tolist()
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))

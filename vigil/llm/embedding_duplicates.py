@@ -2,30 +2,29 @@
 
 Vectors are scaled to length one and rotated at random, which spreads their differences evenly,
 and their coordinates are cut into blocks. Two vectors within a squared distance are within that
-distance's proportional share in at least one block. So each block is joined by range alone:
-vectors meet in the cells of a grid whose width is the block's distance. Pairs that are close
-in a block are then checked exactly, in the first block in which they are close.
+distance's proportional share in at least one block. So vectors are joined block by block on
+eight coordinates, and only pairs that are close in a block are checked exactly.
+
+The vectors of a label are dealt into chunks of bounded size, and each pair of chunks is one group
+of the join: it holds every vector once, for all blocks together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
-from itertools import product
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.llm.components import connected, merge_labels
 from vigil.session import materialize
 
 BLOCK_WIDTH = 8
-#: Most vectors of one chunk of a cell; larger cells are compared chunk by chunk.
-CHUNK = 4096
-CELL = "label string, width int, block int, cell string, home boolean, first bigint, copies bigint, vector array<double>"
+#: About how many vectors a chunk has; a task holds two chunks at a time.
+CHUNK = 8192
 
 
 @cache
@@ -50,61 +49,59 @@ def _budgets(width: int, similarity: float) -> np.ndarray:
     return 2 * (1 - similarity) * sizes / width * (1 + 1e-9) + 1e-12
 
 
-def _into_cells(similarity: float, axes: int):
-    """Each vector in its own cell of every block, and as a visitor in half of the neighbouring cells."""
-    steps = [s for s in product((0, 1, -1), repeat=axes) if s >= (0,) * axes]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for width, rows in batch.groupby(batch["vector"].map(len)):
-                rotated, budgets = _rotated(np.stack(rows["vector"])), _budgets(width, similarity)
-                for block, start in enumerate(_blocks(width)):
-                    at = np.floor(rotated[:, start : min(start + axes, width)] / np.sqrt(budgets[block])).astype(np.int64)
-                    for step in sorted({s[: at.shape[1]] for s in steps}):
-                        cell = [",".join(map(str, c)) for c in (at + np.array(step)).tolist()]
-                        yield rows.assign(width=width, block=block, cell=cell, home=not any(step))[["label", "width", "block", "cell", "home", "first", "copies", "vector"]]
-
-    return run
-
-
-def _cell_links(similarity: float, rows_at_once: int = 512):
-    """Number of links and a link to the smallest id of the group, for each linked vector of a cell."""
-
-    def run(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("first", ignore_index=True)
-        vectors = np.stack(cell["vector"])
-        width, block = vectors.shape[1], int(cell["block"].iloc[0])
-        starts, budgets = _blocks(width), _budgets(width, similarity)
-        rotated = _rotated(vectors)
-        part = rotated[:, starts[block] : starts[block + 1] if block + 1 < len(starts) else width]
-        square, length = (part * part).sum(1), np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        home, chunk, copies = cell["home"].to_numpy(), cell["chunk"].to_numpy(), cell["copies"].to_numpy()
-        across = bool(cell["one"].iloc[0] != cell["two"].iloc[0])
-        label, n = np.arange(len(cell)), np.zeros(len(cell), np.int64)
-        for low in range(0, len(cell), rows_at_once):
-            some = slice(low, low + rows_at_once)
-            close = square[some, None] + square - 2 * part[some] @ part.T <= budgets[block] + 1e-6
-            a, b = np.nonzero(close)
-            a += low
-            meets = (a < b) & (home[a] | home[b]) & ((chunk[a] != chunk[b]) == across)
-            a, b = a[meets], b[meets]
+def _close_in_a_block(rotated: np.ndarray, one: np.ndarray, two: np.ndarray, similarity: float, rows_at_once: int = 128):
+    """Pairs of positions from ``one`` and ``two`` that are close in at least one block, part by part."""
+    width = rotated.shape[1]
+    sides = []
+    for part, budget in zip(np.split(rotated, _blocks(width)[1:], axis=1), _budgets(width, similarity)):
+        square, ones = (part * part).sum(1, keepdims=True), np.ones((len(part), 1))
+        # The product of a left and a right row is their squared distance, negated.
+        left, right = np.hstack([2 * part, -square, -ones]), np.hstack([part, ones, square])
+        sides.append((left[one].astype(np.float32), right[two].astype(np.float32).T, np.float32(-budget - 1e-5)))
+    for low in range(0, len(one), rows_at_once):
+        close = np.zeros((len(one[low : low + rows_at_once]), len(two)), bool)
+        for left, right, least in sides:
+            close |= left[low : low + rows_at_once] @ right >= least
+        a, b = np.divmod(np.flatnonzero(close), len(two))
+        yield one[a + low], two[b]
+
+
+def _chunk_links(similarity: float):
+    """Number of links and a link to one member of the group, for each linked vector of two chunks."""
+
+    def run(pair: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.stack(pair["vector"]).astype(np.float64)
+        length, copies, chunk = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), pair["copies"].to_numpy(), pair["chunk"].to_numpy()
+        one, two = (np.flatnonzero(chunk == pair[side].iloc[0]) for side in ("one", "two"))
+        within = pair["one"].iloc[0] == pair["two"].iloc[0]
+        label, n = np.arange(len(pair)), np.zeros(len(pair), np.int64)
+        for a, b in _close_in_a_block(_rotated(vectors), one, two, similarity):
+            if within:
+                a, b = a[a < b], b[a < b]
             for at in range(0, len(a), 1 << 16):
                 x, y = a[at : at + (1 << 16)], b[at : at + (1 << 16)]
                 cosine = np.einsum("ij,ij->i", vectors[x], vectors[y]) / (length[x] * length[y])
                 x, y = x[cosine >= similarity], y[cosine >= similarity]
-                near = np.add.reduceat((rotated[x] - rotated[y]) ** 2, starts, axis=1) <= budgets
-                first = near.argmax(1) == block
-                x, y = x[first], y[first]
                 np.add.at(n, x, copies[y])
                 np.add.at(n, y, copies[x])
                 label = merge_labels(label, x, y)
         linked = np.flatnonzero(n)
-        first = cell["first"].to_numpy()
+        first = pair["first"].to_numpy()
         return pd.DataFrame({"a": first[linked], "b": first[label[linked]], "n": n[linked]})
 
     return run
 
 
+def chunk_pairs(distinct: DataFrame) -> DataFrame:
+    """Every vector once for each pair of chunks (``one``, ``two``) of its label that its own ``chunk`` is in."""
+    key = ["label", "width"]
+    sized = distinct.withColumn("width", F.size("vector"))
+    crowded = materialize(sized.groupBy(*key).count().filter(F.col("count") > CHUNK).select(*key, F.ceil(F.col("count") / CHUNK).cast("int").alias("chunks")), "crowded-labels")
+    chunked = sized.join(crowded, key, "left").withColumn("chunks", F.coalesce("chunks", F.lit(1))).withColumn("chunk", F.pmod(F.xxhash64("first"), F.col("chunks")).cast("int"))
+    paired = chunked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).withColumns({"one": F.least("chunk", "other"), "two": F.greatest("chunk", "other")})
+    return paired.select(*key, "one", "two", "chunk", "first", "copies", "vector")
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_column: str, vector_column: str, label_column: str, similarity: float = 0.93) -> DataFrame:
     """Links and group of every vector: (id, n_links, component).
 
@@ -113,18 +110,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str, vector_column: st
     label, and vectors that are null, zero or have a null or non-finite component, are linked
     with nothing. Equal vectors are compared as one and counted by their number.
     """
-    rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(label_column).cast("string").alias("label"), F.col(vector_column).cast("array<double>").alias("vector"))
+    # Single-precision numbers stay so until they are compared, which halves what is written and shuffled.
+    single = isinstance(vectors.schema[vector_column].dataType.elementType, T.FloatType)
+    vector = F.col(vector_column).cast("array<float>" if single else "array<double>")
+    rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(label_column).cast("string").alias("label"), vector.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & F.coalesce(finite, F.lit(False))
     distinct = materialize(rows.filter(usable).groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    axes = 1 + (largest > 8 * CHUNK) + (largest > 64 * CHUNK)
-    cells = distinct.mapInPandas(_into_cells(similarity, axes), CELL)
-    key = ["label", "width", "block", "cell"]
-    crowded = materialize(cells.groupBy(*key).count().filter(F.col("count") > CHUNK).select(*key, F.ceil(F.col("count") / CHUNK).cast("int").alias("chunks")), "crowded-cells")
-    chunked = cells.join(crowded, key, "left").withColumn("chunks", F.coalesce("chunks", F.lit(1))).withColumn("chunk", F.pmod(F.xxhash64("first"), F.col("chunks")).cast("int"))
-    paired = chunked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).withColumns({"one": F.least("chunk", "other"), "two": F.greatest("chunk", "other")})
-    links = materialize(paired.groupBy(*key, "one", "two").applyInPandas(_cell_links(similarity), "a bigint, b bigint, n bigint"), "vector-links")
+    paired = chunk_pairs(distinct)
+    links = materialize(paired.groupBy("label", "width", "one", "two").applyInPandas(_chunk_links(similarity), "a bigint, b bigint, n bigint"), "vector-links")
     counts, groups = links.groupBy("a").agg(F.sum("n").alias("n")), connected(links)
     found = distinct.join(counts, distinct["first"] == counts["a"], "left").join(groups, distinct["first"] == groups["node"], "left")
     found = materialize(found.select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component")), "vector-groups")
