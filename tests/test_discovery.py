@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from vigil.operators import dependencies
 from vigil.operators.causes import failure_causes
 from vigil.operators.dependencies import find_dependencies, find_references
 from vigil.plans.discovery import drift
@@ -43,6 +44,16 @@ def test_dependencies_are_those_of_a_full_search(spark, seed):
     assert any("," in w[0] for w in want) and {tuple(r) for r in got} == want
 
 
+def test_a_part_of_the_rows_rules_out_no_dependency(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "LARGE", 0)
+    test_dependencies_are_those_of_a_full_search(spark, 3)
+
+
+def test_rows_of_one_file_are_searched_on_several_cores(spark):
+    coded = dependencies._coded(spark.range(1000).coalesce(1))
+    assert coded.count() == 1000 and coded.rdd.getNumPartitions() > 1
+
+
 def test_an_empty_table_has_no_dependencies(spark):
     assert find_dependencies(spark.createDataFrame([], "a int, b int")).collect() == []
 
