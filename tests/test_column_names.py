@@ -35,3 +35,15 @@ def test_types_are_suggested_for_dates_held_as_numbers(spark):
     df = spark.createDataFrame([(20240102, dt.date(2024, 1, 2))], "transaction_date long, order_amount date")
     found = {r.user_field: r.mapped_field for r in suggest_semantic_types(df, "o", ctx).collect()}
     assert found == {"transaction_date": "Transaction Date", "order_amount": ""}
+
+
+def test_types_of_unique_values_are_suggested_without_joining_rows(spark, monkeypatch):
+    def joined(*_):
+        raise AssertionError("rows were joined with the list of repeated values")
+
+    monkeypatch.setattr("vigil.operators.joins.flag_duplicates", joined)
+    ctx = RunContext.create(dt.date(2024, 12, 31))
+    for repeats, want in ((0, "Invoice Number"), (9, "")):
+        rows = [(f"INV{i:08d}",) for i in range(10 - repeats)] + [("INV99999999",)] * (repeats + 1 if repeats else 0) + [(None,)]
+        found = suggest_semantic_types(spark.createDataFrame(rows, "invoice_number string"), "o", ctx).collect()
+        assert [(r.user_field, r.mapped_field) for r in found] == [("invoice_number", want)]

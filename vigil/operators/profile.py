@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.values import col_of, quoted
-from vigil.operators.checks import as_lookup_tables, checks_for, flag_failures
+from vigil.operators.checks import LookupTables, as_lookup_tables, checks_for, flag_failures
 from vigil.operators.rules import SEMANTIC_TYPES, TYPE_SYNONYMS
 from vigil.session import DEFAULT_TUNING, RunContext, Tuning
 
@@ -25,6 +25,7 @@ TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Below this pass rate no semantic type is suggested.
 MIN_PASS_RATE = 0.2
+VALUE_ROWS = "__value_rows"
 
 
 def as_text(df: DataFrame, column: str) -> Column:
@@ -88,6 +89,38 @@ def candidate_types(column: str, known: set[str] | None = None) -> list[str]:
     return sorted(out)
 
 
+def _pass_rates(df: DataFrame, pairs: list[tuple[str, str]], ctx: RunContext, lookups: LookupTables, tuning: Tuning) -> DataFrame | None:
+    """The negated share of non-NULL values that pass each (column, type), from one pass: (user_field, neg_rate, type).
+
+    A frame with the column ``VALUE_ROWS`` has one row for each value and says there how many rows have it.
+    """
+    if not pairs:
+        return None
+    rows = F.col(VALUE_ROWS) if VALUE_ROWS in df.columns else F.lit(1)
+    checks, owners = [], []
+    for idx, (column, type_name) in enumerate(pairs):
+        for check in checks_for(column, type_name):
+            if check.rule.kind not in ("not_null", "unique"):
+                checks.append(check)
+                owners.append(idx)
+    used = dict.fromkeys([*(c for c, _ in pairs), *(c for c in df.columns if c == VALUE_ROWS)])
+    flagged, conditions = flag_failures(df.select(*map(quoted, used)), checks, ctx, lookups, tuning)
+    fails: dict[int, list[Column]] = {}
+    for idx, cond in zip(owners, conditions):
+        fails.setdefault(idx, []).append(cond)
+    aggs = []
+    for idx, (column, type_name) in enumerate(pairs):
+        present = col_of(column).isNotNull()
+        repeated = [rows > 1] if any(c.rule.kind == "unique" for c in checks_for(column, type_name)) else []
+        failed = reduce(lambda a, b: a | b, [*fails.get(idx, []), *repeated], F.lit(False))
+        aggs += [F.sum(F.when(present, rows)).alias(f"n{idx}"), F.sum(F.when(present & ~failed, rows).otherwise(0)).alias(f"ok{idx}")]
+    entries = []
+    for idx, (column, type_name) in enumerate(pairs):
+        rate = F.when(F.col(f"n{idx}") > 0, F.col(f"ok{idx}") / F.col(f"n{idx}")).otherwise(F.lit(0.0))
+        entries.append(F.struct(F.lit(column).alias("user_field"), (-rate).alias("neg_rate"), F.lit(type_name).alias("type")))
+    return flagged.agg(*aggs).select(F.explode(F.array(*entries)).alias("s")).select("s.*")
+
+
 def suggest_semantic_types(
     df: DataFrame,
     source_name: str,
@@ -99,37 +132,23 @@ def suggest_semantic_types(
     """One suggested semantic type per column, or '' when none fits.
 
     Candidates come from the column name; each is scored by the share of non-NULL values that
-    pass the type's rules other than completeness (uniqueness and lookups included), all in
-    one pass. The best rate wins, ties go to the alphabetically first type, and a best rate
+    pass the type's rules other than completeness (uniqueness and lookups included). Columns
+    whose values may have to be unique are counted by value, so no row is joined with the
+    list of repeated values; all others take one pass together. The best rate wins, ties go to the alphabetically first type, and a best rate
     below 0.2 suggests nothing. ``overrides`` replace the suggestion of the columns they name.
     """
     lookups = as_lookup_tables(lookups)
     known = lookups.names()
     pairs = [(c, t) for c in df.columns for t in candidate_types(c, known)]
-    checks, owners = [], []
-    for idx, (column, type_name) in enumerate(pairs):
-        for check in checks_for(column, type_name):
-            if check.rule.kind != "not_null":
-                checks.append(check)
-                owners.append(idx)
-    used = list(dict.fromkeys(c for c, _ in pairs))
-    flagged, conditions = flag_failures(df.select(*map(quoted, used)) if used else df, checks, ctx, lookups, tuning)
-    fails: dict[int, list[Column]] = {}
-    for idx, cond in zip(owners, conditions):
-        fails.setdefault(idx, []).append(cond)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for idx, (column, _) in enumerate(pairs):
-        present = col_of(column).isNotNull()
-        failed = reduce(lambda a, b: a | b, fails.get(idx, [F.lit(False)]))
-        aggs += [F.count_if(present).alias(f"n{idx}"), F.count_if(present & ~failed).alias(f"ok{idx}")]
-    totals = flagged.agg(*aggs)
-    entries = []
-    for idx, (column, type_name) in enumerate(pairs):
-        rate = F.when(F.col(f"n{idx}") > 0, F.col(f"ok{idx}") / F.col(f"n{idx}")).otherwise(F.lit(0.0))
-        entries.append(F.struct(F.lit(column).alias("user_field"), (-rate).alias("neg_rate"), F.lit(type_name).alias("type")))
+    repeats_matter = {c for c, t in pairs if any(check.rule.kind == "unique" for check in checks_for(c, t))}
+    scored = [_pass_rates(df, [p for p in pairs if p[0] not in repeats_matter], ctx, lookups, tuning)]
     for column in df.columns:
-        entries.append(F.struct(F.lit(column).alias("user_field"), F.lit(1.0).alias("neg_rate"), F.lit("").alias("type")))
-    scored = totals.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
+        if column in repeats_matter:
+            values = df.where(col_of(column).isNotNull()).groupBy(col_of(column).alias(column)).agg(F.count(F.lit(1)).alias(VALUE_ROWS))
+            scored.append(_pass_rates(values, [p for p in pairs if p[0] == column], ctx, lookups, tuning))
+    none = F.explode(F.array(*[F.struct(F.lit(c).alias("user_field"), F.lit(1.0).alias("neg_rate"), F.lit("").alias("type")) for c in df.columns]))
+    scored.append(df.sparkSession.range(1).select(none.alias("s")).select("s.*"))
+    scored = reduce(DataFrame.unionByName, [s for s in scored if s is not None])
     best = scored.groupBy("user_field").agg(F.min(F.struct("neg_rate", "type")).alias("best"))
     mapped = F.when(-F.col("best.neg_rate") >= MIN_PASS_RATE, F.col("best.type")).otherwise(F.lit(""))
     for column, type_name in (overrides or {}).items():
