@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from vigil.operators.code_repair import nearest_codes
+from vigil.operators.linking import linked_groups
 from vigil.operators.similarity import similar_pairs
 from vigil.plans.customer_history import compare_dead_letters, revenue_per_linked_customer, with_status_of_day
 from vigil.plans.matching import alike_members, code_repairs, repeats_within_a_day
@@ -122,3 +123,12 @@ def test_linked_customers_share_contacts_through_any_number_of_links(spark):
 def test_compared_dead_letters(spark, earlier, later, want):
     frame = lambda rows: spark.createDataFrame(rows, "record_identifier_value string, field_name string, check_type string")
     assert {tuple(r) for r in compare_dead_letters(frame(earlier), frame(later)).collect()} == want
+
+
+def test_contacts_of_one_customer_cost_no_links(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("vigil.plans.customer_history.linked_groups", lambda links: seen.append(links.where("a != b").count()) or linked_groups(links))
+    rows = [(f"{i}", f"mail {i}", f"phone {i}", "one" if i < 3 else f"account {i}", "EUR", "1") for i in range(9)]
+    got = revenue_per_linked_customer(spark.createDataFrame(rows, "customer_id string, email string, phone string, account_number string, currency_code string, order_amount string")).collect()
+    assert seen == [2]
+    assert sorted((r.group_id, r.customers) for r in got) == [("0", 3), *((f"{i}", 1) for i in range(3, 9))]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import values as V
 from vigil.operators.dead_letter import validate
+from vigil.operators.joins import checked_broadcast
 from vigil.operators.linking import linked_groups
 from vigil.operators.upsert import latest_versions
 from vigil.plans import customer_revenue as cr
@@ -54,14 +55,17 @@ def member_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_per_linked_customer(txn: DataFrame) -> DataFrame:
     """Revenue per currency of customers, whose numbers are linked by a shared email, phone or account.
 
-    A number is linked to the contacts on its rows, not to other numbers, so a contact that very
-    many share costs one link for each. A group's name is its smallest customer number.
+    Numbers that share a contact are each linked to the smallest of them, so a contact that very
+    many share costs one link for each, and a contact of one number costs none. A group's name is
+    its smallest customer number.
     """
     txn = txn.where(F.col("customer_id").isNotNull())
     contacts = F.explode(F.array(*[F.when(F.col(c) != "", F.concat(F.lit(f"contact {c} "), c)) for c in CONTACTS]))
-    # A number starts with a smaller letter than a contact, so that it names the group.
-    links = txn.select(F.concat(F.lit("<"), "customer_id").alias("a"), contacts.alias("b")).where(F.col("b").isNotNull()).distinct()
-    groups = linked_groups(links).where(F.col("id").startswith("<")).select(F.substring("id", F.lit(2), F.length("id")).alias("customer_id"), F.substring("group_id", F.lit(2), F.length("group_id")).alias("group_id"))
+    held = materialize(txn.select("customer_id", contacts.alias("contact")).where(F.col("contact").isNotNull()).distinct(), "contacts")
+    shared = held.groupBy("contact").agg(F.min("customer_id").alias("b"), F.max("customer_id").alias("last")).where(F.col("b") != F.col("last"))
+    shared = materialize(shared.drop("last"), "shared-contacts")
+    links = held.join(checked_broadcast(shared, shared.count()), "contact").select(F.col("customer_id").alias("a"), "b")
+    groups = linked_groups(links).withColumnRenamed("id", "customer_id")
     amounts = txn.groupBy("customer_id", "currency_code").agg(F.sum(V.exact_amount("order_amount")).alias("amount"))
     amounts = materialize(amounts.join(groups, "customer_id", "left").withColumn("group_id", F.coalesce("group_id", "customer_id")), "amounts")
     sizes = amounts.groupBy("group_id").agg(F.count_distinct("customer_id").alias("customers"))
