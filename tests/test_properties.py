@@ -3,11 +3,12 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from vigil.operators.dead_letter import validate
-from vigil.operators.quarantine import held_back, quarantine
+from vigil.operators.dead_letter import failing_rows, validate
+from vigil.operators.quarantine import failing_records, held_back, quarantine, released
 from vigil.operators.checks import checks_from_mapping
 from vigil.session import RunContext, Tuning
 
@@ -67,3 +68,15 @@ def test_rerunning_on_clean_rows_only_removes_through_uniqueness(spark, data):
     once = quarantine(df, validate(df, "s", "id", CTX, mapping=mapping), "s", "id")
     twice = quarantine(once, validate(once, "s", "id", CTX, mapping=mapping), "s", "id")
     assert as_multiset(once) == as_multiset(twice)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_narrow_steps_hold_back_and_release_the_same_rows(spark, broadcast_rows):
+    ctx, tuning = CTX, Tuning(broadcast_rows=broadcast_rows)
+    rows = [(i % 23 or None, f"{i}", "a@b" if i % 4 else "ab") for i in range(60)] + [(100 + i % 9, "same", "ab") for i in range(20)] + [(200, "same", "a@b")] * 2
+    df = spark.createDataFrame(rows, "id long, other string, email string")
+    mapping = {"email": "Email Address"}
+    dl = validate(df, "s", "id", ctx, mapping=mapping)
+    held = failing_records(df, failing_rows(df, ctx, mapping=mapping), "id", tuning)
+    assert as_multiset(held) == as_multiset(held_back(df, dl, "s", "id"))
+    assert as_multiset(released(df, dl, "s", "id", tuning)) == as_multiset(quarantine(df, dl, "s", "id"))

@@ -95,3 +95,30 @@ def held_back(
     if has_null:
         removed = removed.unionByName(df.where(col_of(record_id).isNull()))
     return removed
+
+
+def failing_records(df: DataFrame, failing: DataFrame, record_id: str, tuning: Tuning = DEFAULT_TUNING) -> DataFrame:
+    """The rows of :func:`held_back`, from those rows of ``df`` that fail themselves (``failing``, already written).
+
+    Only identifiers are shuffled. The rows of records that fail in part are read from ``df``;
+    such records are few, as most have one row.
+    """
+    rid = value_text(record_id, df.schema[record_id].dataType)
+    rows = df.select(rid.alias("__id"), F.lit(1).alias("__passing")).unionByName(failing.select(rid.alias("__id"), F.lit(-1).alias("__passing")))
+    partly = rows.groupBy("__id").agg(F.sum("__passing").alias("__passing"), F.min("__passing").alias("__least"))
+    partly = materialize(partly.where((F.col("__passing") > 0) & (F.col("__least") < 0)).select("__id"), "partly-failing")
+    ids = checked_broadcast(partly, partly.count(), tuning)
+    same = rid.eqNullSafe(F.col("__id"))
+    return failing.join(ids, same, "left_anti").unionByName(materialize(df.join(ids, same, "left_semi"), "partly-failing-rows"))
+
+
+def released(df: DataFrame, dead_letter: DataFrame, source_name: str, record_id: str, tuning: Tuning = DEFAULT_TUNING) -> DataFrame:
+    """The rows of :func:`quarantine`, for a source of which few records pass.
+
+    The identifiers that pass are found first and are joined with the rows, which are not
+    shuffled while that list is small.
+    """
+    rid = value_text(record_id, df.schema[record_id].dataType)
+    ids = quarantine(df.select(rid.alias("__id")).distinct(), dead_letter, source_name, "__id", tuning)
+    ids = materialize(ids, "passing-ids")
+    return df.join(checked_broadcast(ids, ids.count(), tuning), rid.eqNullSafe(F.col("__id")), "left_semi")

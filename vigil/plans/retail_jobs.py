@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions import values as V
-from vigil.operators.dead_letter import dead_letter, validate
-from vigil.operators.quarantine import held_back, quarantine, quarantine_sources
+from vigil.operators.dead_letter import dead_letter, failing_rows, validate
+from vigil.operators.quarantine import failing_records, quarantine_sources, released
 from vigil.plans import customer_revenue as cr
 from vigil.plans import dimensions, feed, invoices
 from vigil.plans.job import run_job, write_dead_letter, write_sinks
@@ -102,13 +102,13 @@ def transaction_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the transactions in quarantine, check them again and release those that now pass."""
     ws = Workspace.create(spark, "repair")
     tables = cr.lookups(spark, data_dir, ("valid_postcodes", "valid_products", "valid_currencies"))
-    first = materialize(cr.transaction_violations(spark, data_dir, tables), "dead-letter")
-    held = held_back(cr.transactions(spark, data_dir), first, cr.TRANSACTIONS, "txn_id")
-    mended = materialize(repaired(held), "repaired")
+    transactions = cr.transactions(spark, data_dir)
+    failing = materialize(failing_rows(transactions, cr.context(), mapping=cr.TRANSACTIONS_MAPPING, lookups=tables), "failing")
+    mended = repaired(failing_records(transactions, failing, "txn_id"))
     left = validate(mended, cr.TRANSACTIONS, "txn_id", cr.context(), mapping=cr.TRANSACTIONS_MAPPING, lookups=tables)
     left = write_dead_letter(left, ws.path("dead-letter"))
     sink = {"type": "parquet", "path": ws.path("released")}
-    write_sinks(quarantine(mended, left, cr.TRANSACTIONS, "txn_id"), {"released": sink})
+    write_sinks(released(mended, left, cr.TRANSACTIONS, "txn_id"), {"released": sink})
     return spark.read.parquet(sink["path"])
 
 
