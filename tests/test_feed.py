@@ -45,3 +45,23 @@ def test_violations_by_day_keep_malformed_messages_apart(spark):
     malformed = violations.where("field_name = 'value'").select("details", "field_value").collect()
     assert {r["details"] for r in malformed} == {feed.MALFORMED_DETAILS}
     assert sorted((r["field_value"] for r in malformed), key=str) == sorted([values[1], values[2], None], key=str)
+
+
+def test_only_malformed_messages_keep_their_text(spark):
+    # Made-up topic records for the test: objects over several lines, quoted field names and text around objects.
+    values = [
+        '\n {"txn_id": 1,\n"order_amount" : 12300000000000000000.50}\r\n',
+        r'{"txn_id": 2, "email": "\"order_amount\": 5,", "order_amount": 5.10}',
+        r'{"txn_id": 3, "email": "x\"order_amount": 5, "order_amount": 5.10}',
+        '{"txn_id": 4}\n}',
+        '[{"txn_id": 5}]',
+        None,
+    ]
+    records = spark.createDataFrame(
+        [(None if v is None else bytearray(v.encode()), 0, i) for i, v in enumerate(values)],
+        "value binary, partition int, offset long",
+    )
+    parsed = sorted(feed.parse_messages(records).collect(), key=lambda r: r.offset)
+    assert [r["__malformed"] for r in parsed] == [False, False, True, True, True, True]
+    assert [r["__value"] for r in parsed] == [None, None, *values[2:]]
+    assert [r.order_amount for r in parsed[:2]] == ["12300000000000000000.50", "5.10"]

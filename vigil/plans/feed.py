@@ -46,25 +46,27 @@ FEED_MAPPING = {
     "product_code": "Product Code",
 }
 
-# An amount that was sent as a number, digit by digit.
-AMOUNT_DIGITS = r'(?<!\\)"order_amount"\s*:\s*(-?[0-9][0-9.]*)\s*[,}]'
+# An amount that was sent as a number, digit by digit. The name comes before the test for a
+# backslash in front of it, as a pattern that starts with plain text is found much faster.
+AMOUNT_DIGITS = r'"order_amount"(?<!\\"order_amount")\s*:\s*(-?[0-9][0-9.]*)\s*[,}]'
 MALFORMED_DETAILS = "message value is not a JSON object with an integer txn_id"
 
 
 def parse_messages(records: DataFrame) -> DataFrame:
     """Topic records with the value parsed: partition, offset, a ``__malformed`` flag, the
-    raw value text and the message fields (NULL when absent)."""
+    raw value text of malformed messages and the message fields (NULL when absent)."""
     text = F.col("value").cast("string")
     # Read as the only element of an array, so that text after the object is an error.
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE_SCHEMA), strict)
-    is_object = F.regexp_like(text, F.lit(r"^\s*\{[\s\S]*\}\s*\z"))
+    is_object = F.regexp_like(text, F.lit(r"(?s)^\s*\{.*\}\s*\z"))
     out = records.select(
         F.col("partition"),
         F.col("offset"),
         text.alias("__value"),
         parsed.alias("__messages"),
         is_object.alias("__is_object"),
+        F.regexp_extract(text, AMOUNT_DIGITS, 1).alias("__digits"),
     )
     message = F.get("__messages", F.lit(0))
     malformed = (
@@ -74,13 +76,13 @@ def parse_messages(records: DataFrame) -> DataFrame:
         | message["txn_id"].isNull()
     )
     # The reader would write a large number with an exponent and drop its last zeros.
-    digits = F.regexp_extract("__value", AMOUNT_DIGITS, 1)
+    digits = F.col("__digits")
     fields = {name: message[name] for name in MESSAGE_FIELDS}
     fields["order_amount"] = F.when(digits.try_cast("double") == message["order_amount"].try_cast("double"), digits).otherwise(message["order_amount"])
     return out.select(
         "partition",
         "offset",
-        "__value",
+        F.when(malformed, F.col("__value")).alias("__value"),
         malformed.alias("__malformed"),
         *[value.alias(name) for name, value in fields.items()],
     )
