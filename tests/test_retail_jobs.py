@@ -6,10 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from vigil.plans import feed, retail_jobs
+from vigil.plans import customer_history, feed, retail_jobs
 from vigil.plans import customer_revenue as cr
 from vigil.plans.invoices import INVOICE_SCHEMA
 from vigil.plans.job import run_job
+from vigil.session import materialize
 
 TXN = "txn_id long, customer_id string, email string, phone string, date_of_birth string, postal_code string, transaction_date string, order_amount string, product_code string, account_number string, quantity string, currency_code string, tax_rate string, source_file string, ingested_at timestamp_ntz"
 MEMBER = "customer_id string, customer_name string, membership_status string, join_date string, last_purchase_date string, country_code string, website_url string, age string, updated_at timestamp_ntz"
@@ -104,3 +105,23 @@ def test_feed_revenue_counts_the_last_message_of_each_transaction(spark):
     clean = spark.createDataFrame([(*r, "05/06/2024", None if r[2] == 3 else "EUR") for r in rows], "partition int, offset long, txn_id long, order_amount string, transaction_date string, currency_code string")
     got = {tuple(r) for r in feed.revenue_per_day(clean, cr.context()).collect()}
     assert got == {(dt.date(2024, 6, 5), "EUR", 2, Decimal("7.01")), (dt.date(2024, 6, 5), None, 1, Decimal("1.00"))}
+
+
+def test_compared_runs_read_the_transactions_once(spark, folder, monkeypatch):
+    """Besides counting keys, one scan each stores the transactions that arrived once and the others."""
+    early = DAY - dt.timedelta(days=9)
+    rows = [
+        txn(1, email=None, ingested_at=early), txn(2, email=None, ingested_at=early), txn(2), txn(3, email=None), txn(None, email=None, ingested_at=early),
+        txn(4, email=None, ingested_at=early), txn(4, email=None, ingested_at=early), txn(5, ingested_at=early), txn(5, email=None),
+        txn(6, email=None, ingested_at=early), txn(6, ingested_at=early + dt.timedelta(days=1)), txn(7, transaction_date="15/12/2023", ingested_at=early),
+    ]
+    scans = []
+
+    def counted(df, name):
+        scans.append(df._jdf.queryExecution().executedPlan().toString().count("txn_records.parquet"))
+        return materialize(df, name)
+
+    monkeypatch.setattr(customer_history, "materialize", counted)
+    got = customer_history.dead_letter_comparison_job(spark, folder(txn_records=(rows, TXN)))
+    assert {tuple(r) for r in got.collect()} == {("email", "Completeness", 2, 1, 2), ("transaction_date", "Timeliness", 1, 0, 0)}
+    assert sum(scans) == 2

dead_letter_comparison_job: share the transactions that arrived once between both runs

Symptom: Each of the two compared runs scanned all transactions three times to pick the latest versions, and stored every current transaction with all columns before checking it.
Evidence: Over 1.7 million transactions the job read 16.1 million rows, shuffled 58 MB, wrote 0.23 GB of intermediates and took 1038 CPU seconds a GB.
Fix: Keys are counted once. Transactions that arrived once are stored for both runs, with only the columns that the checks need; the latest version is picked for each run among the repeated ones alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1186 -> 914 s, shuffle 0.59 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.69 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4793 -> 3763 s, shuffle 3.42 -> 2.90 GB, spill 1.32 -> 0.66 GB, read 25.53 -> 16.48 GB, longest task 25 -> 36 s, peak JVM execution memory of a task 671 -> 885 MB; with hot keys, at 1 GB of input CPU 1102 -> 937 s, shuffle 0.59 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.68 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -16,9 +16,9 @@ from vigil.functions import values as V
 from vigil.operators.dead_letter import validate
 from vigil.operators.joins import checked_broadcast
 from vigil.operators.linking import linked_groups
-from vigil.operators.upsert import latest_versions
+from vigil.operators.upsert import latest_versions, rows_of_repeated_keys
 from vigil.plans import customer_revenue as cr
-from vigil.plans.dimensions import TXN_KEY, TXN_ORDER
+from vigil.plans.dimensions import TXN_ARRIVAL, TXN_KEY, TXN_ORDER
 from vigil.plans.job import run_job, write_dead_letter, write_sinks
 from vigil.session import RunContext, Workspace, materialize
 
@@ -103,15 +103,23 @@ def compare_dead_letters(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def dead_letter_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the transactions as known at the end of November and of December 2024, and compare."""
+    """Validate the transactions as known at the end of November and of December 2024, and compare.
+
+    A transaction that arrived once is the same in every run that knows it, so these are stored
+    once for both runs, and only the others have their latest version picked for each run.
+    """
     ws = Workspace.create(spark, "compared-runs")
     tables = cr.lookups(spark, data_dir, TXN_LOOKUPS)
+    once, several = rows_of_repeated_keys(cr.transactions(spark, data_dir), TXN_KEY)
+    once = materialize(once.select(TXN_KEY, TXN_ARRIVAL, *cr.TRANSACTIONS_MAPPING), "single-transactions")
+    several = materialize(several, "repeated-transactions")
     written = []
     for run_id, as_of in (("r1", dt.date(2024, 11, 30)), ("r2", cr.AS_OF)):
-        known = cr.transactions(spark, data_dir)
+        single, repeated = once, several
         if as_of != cr.AS_OF:
-            known = known.where(F.col("ingested_at") < F.lit(str(as_of + dt.timedelta(days=1))).cast("timestamp_ntz"))
-        current = materialize(latest_versions(known, TXN_KEY, TXN_ORDER), "current-transactions")
-        found = validate(current, cr.TRANSACTIONS, TXN_KEY, RunContext.create(as_of, run_id, cr.RUN_TIME), mapping=cr.TRANSACTIONS_MAPPING, lookups=tables)
+            known = F.col("ingested_at") < F.lit(str(as_of + dt.timedelta(days=1))).cast("timestamp_ntz")
+            single, repeated = single.where(known), repeated.where(known)
+        latest = materialize(latest_versions(repeated, TXN_KEY, TXN_ORDER).select(*single.columns), "latest-transactions")
+        found = validate(single.unionByName(latest), cr.TRANSACTIONS, TXN_KEY, RunContext.create(as_of, run_id, cr.RUN_TIME), mapping=cr.TRANSACTIONS_MAPPING, lookups=tables)
         written.append(write_dead_letter(found, {"path": ws.path(f"dead-letter-{run_id}")}))
     return compare_dead_letters(*written)
