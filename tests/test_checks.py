@@ -6,7 +6,7 @@ import pytest
 
 from vigil.operators import checks as C
 from vigil.operators.dead_letter import validate
-from vigil.operators.quarantine import quarantine
+from vigil.operators.quarantine import quarantine, quarantine_sources
 from vigil.operators.rules import NAME_PATTERN, SSN_PATTERN, URL_PATTERN, ZIP_PATTERN
 from vigil.session import RunContext
 
@@ -138,3 +138,15 @@ def test_quarantine_null_identifiers_are_one_record(spark):
     other = validate(spark.createDataFrame([(2, -5)], "id int, v int"), "b", "id", CTX, checks=[C.at_least("v", 0)])
     kept = quarantine(df, dl.unionByName(other), "a", "id")
     assert [tuple(r) for r in kept.collect()] == [(2, 1)]
+
+
+def test_failing_identifiers_are_counted_while_written(spark, monkeypatch):
+    """Sources with NULL, repeated and no failing identifiers are quarantined without reading those again to count them."""
+    df = spark.createDataFrame([("1",), ("1",), ("2",), (None,), (None,)], "id string")
+    failed = [("a", "1"), ("a", "1"), ("a", None), ("b", "2"), ("other", "1")]
+    dl = spark.createDataFrame(failed, "source_name string, record_identifier_value string")
+    with monkeypatch.context() as m:
+        m.setattr(type(df), "collect", lambda df: pytest.fail("failing identifiers are read again to count them"))
+        clean = quarantine_sources({name: (df, "id") for name in ("a", "b", "c")}, dl)
+    kept = {name: sorted(str(r.id) for r in rows.collect()) for name, rows in clean.items()}
+    assert kept == {"a": ["2"], "b": ["1", "1", "None", "None"], "c": ["1", "1", "2", "None", "None"]}

@@ -85,3 +85,12 @@ def test_layers_are_compacted_and_resolve_newest_first(spark, sf001, scratch):
     expected = rows(latest_versions(members, dimensions.MEMBER_KEY, dimensions.MEMBER_ORDER))
     assert rows(table.read()) == expected
     assert table.read().groupBy("customer_id").count().where("count > 1").count() == 0
+
+
+def test_rows_of_a_layer_are_counted_while_written(spark, scratch, monkeypatch):
+    table = VersionedTable(spark, f"{scratch}/table")
+    two_parts = spark.range(5).unionByName(spark.range(5, 7).where("id > 5"))
+    monkeypatch.setattr(type(two_parts), "count", lambda df: pytest.fail("the layer is read again to count its rows"))
+    table.commit(two_parts)
+    table.commit(spark.range(0))
+    assert [layer["rows"] for layer in table.layers()] == [6, 0]

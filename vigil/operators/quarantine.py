@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.values import col_of, value_text
 from vigil.operators.joins import checked_broadcast, drop_failing_records
-from vigil.session import DEFAULT_TUNING, Tuning, materialize
+from vigil.session import DEFAULT_TUNING, Tuning, materialize, materialize_counted
 
 
 def distinct_failing(dead_letter: DataFrame, source_name: str) -> DataFrame:
@@ -38,29 +38,26 @@ def quarantine_sources(
     """Quarantine several sources of one run: ``{name: (frame, record_id)}`` to clean frames.
 
     The failing identifiers of all sources come from one pass over the dead letter, written
-    once, and are counted per source in one job.
+    once and counted per source as they are written.
     """
     if not sources:
         return {}
-    ids = materialize(
+    counts = {}
+    for i, name in enumerate(sources):
+        mine = F.col("source_name") == name
+        counts[f"nulls{i}"] = F.count_if(mine & F.col("__bad_id").isNull())
+        counts[f"ids{i}"] = F.count_if(mine & F.col("__bad_id").isNotNull())
+    ids, found = materialize_counted(
         dead_letter.where(F.col("source_name").isin(list(sources)))
         .select("source_name", F.col("record_identifier_value").alias("__bad_id"))
         .distinct(),
         "failing-ids",
+        **counts,
     )
-    stats = {
-        row["source_name"]: (row["nulls"] > 0, row["ids"])
-        for row in ids.groupBy("source_name")
-        .agg(
-            F.count_if(F.col("__bad_id").isNull()).alias("nulls"),
-            F.count_if(F.col("__bad_id").isNotNull()).alias("ids"),
-        )
-        .collect()
-    }
     out = {}
-    for name, (df, record_id) in sources.items():
+    for i, (name, (df, record_id)) in enumerate(sources.items()):
         mine = ids.where(F.col("source_name") == name).select("__bad_id")
-        out[name] = drop_failing_records(df, record_id, mine, tuning, stats.get(name, (False, 0)))
+        out[name] = drop_failing_records(df, record_id, mine, tuning, (found[f"nulls{i}"] > 0, found[f"ids{i}"]))
     return out
 
 

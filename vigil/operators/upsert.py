@@ -19,7 +19,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -137,10 +137,10 @@ class VersionedTable:
         head = self.head()
         version = (head["version"] + 1) if head else 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         layers = [] if (replace or not head) else json.loads(head["layers"])
-        layers.append({"path": path, "rows": rows})
+        layers.append({"path": path, "rows": written.get["rows"]})
         mark = high_water_mark if high_water_mark is not None else (head or {}).get("high_water_mark")
         entry = {
             "version": version,
